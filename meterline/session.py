@@ -6,6 +6,9 @@ that someone else built (a notebook, a cluster job, a test).
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Runtime settings the library relies on. Wall-clock timestamps are compared
@@ -28,18 +31,26 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and scratch tables.
+    """The shared folder the cluster names for checkpoints and written tables.
 
-    Jobs that must cut lineage or stage intermediate files write under it.
-    It must be a shared file system path on a cluster, so the library never
-    invents one; the caller sets ``spark.checkpoint.dir`` (or calls
-    ``SparkContext.setCheckpointDir``).
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    On a cluster it must be set, since executors on other machines have to
+    see it. Only a ``local`` master without one gets a fresh folder of its
+    own, which becomes the session's checkpoint folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="meterline-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
+
+
+def run_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, not yet existing folder under the work folder for one run."""
+    return f"{work_dir(spark)}/{purpose}/{uuid.uuid4().hex}"

@@ -93,6 +93,17 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert not missing and not extra, f"missing {missing}, unexpected {extra}"
 
 
+def plan_text(df) -> str:
+    """The formatted physical plan, as ``explain`` prints it."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
+
+
 def is_sorted_desc_nulls_first(values: list) -> bool:
     seen_value = False
     prev = None
