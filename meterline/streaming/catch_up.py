@@ -24,6 +24,8 @@ from meterline.operators.relational import bounded_broadcast
 from meterline.plans.pipelines import read_lines
 
 BATCH = "batch_id"
+# Columns of a file listing (the contents column is never read).
+LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def _relative(path_col: str, root: str):
@@ -50,7 +52,7 @@ def _load_batch(spark: SparkSession, files: DataFrame, batch_id: int, landing: s
     root = lake_root.rstrip("/")
     files = files.select(
         "path", _relative("path", landing).alias("file_path"),
-        F.convert_timezone(F.lit("UTC"), F.col("modificationTime")).alias("landed_at"),
+        F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime")).alias("landed_at"),
     )
     earlier = read_manifest(spark, lake_root, dataset)
     if earlier is not None:
@@ -105,6 +107,7 @@ def catch_up(
     """
     files = (
         spark.readStream.format("binaryFile")
+        .schema(LISTING_SCHEMA)
         .option("pathGlobFilter", f"{dataset}_tripdata_*.csv")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
