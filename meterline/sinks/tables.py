@@ -52,14 +52,17 @@ def layout(
 
     Range-partitions on ``partition_by + cluster_by + split_by`` and sorts
     each task's rows by the same columns. With nothing to order by, the
-    frame is returned as is.
+    frame is returned as is. The number of write tasks defaults to the
+    session's shuffle partitions and is fixed, so adaptive execution does
+    not fold a small input into one task that then writes every folder in
+    turn; the range boundaries come from a sample, so tasks get even shares.
     """
     keys = [*partition_by, *cluster_by, *split_by]
     if not keys:
         return df
     cols = [F.col(k).asc_nulls_first() for k in keys]
-    ranged = df.repartitionByRange(num_partitions, *cols) if num_partitions else df.repartitionByRange(*cols)
-    return ranged.sortWithinPartitions(*cols)
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
 
 
 def write_files(
