@@ -157,40 +157,46 @@ def _arrow_uri(path: str) -> str:
     return path
 
 
-def _row_group_rows(column: str, value):
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _scan_cost(column: str, value, read_columns: Sequence[str]):
+    def cost(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import pyarrow.parquet as pq
         from pyarrow import fs
 
         for batch in batches:
-            out = []
+            rows_out, bytes_out = [], []
             for path in batch["path"]:
                 filesystem, inner = fs.FileSystem.from_uri(_arrow_uri(path))
                 meta = pq.ParquetFile(filesystem.open_input_file(inner)).metadata
                 names = [meta.schema.column(i).name for i in range(meta.num_columns)]
-                idx = names.index(column) if column in names else None
-                rows = 0
+                key = names.index(column) if column in names else None
+                wanted = [names.index(c) for c in read_columns if c in names]
+                rows = size = 0
                 for g in range(meta.num_row_groups):
                     group = meta.row_group(g)
-                    stats = group.column(idx).statistics if idx is not None else None
-                    if stats is None or not stats.has_min_max:
-                        rows += group.num_rows
-                    elif stats.min <= value <= stats.max:
-                        rows += group.num_rows
-                out.append(rows)
-            yield pd.DataFrame({"path": batch["path"], "rows_scanned": out})
-
-    return count
-
-
-def rows_read(files: DataFrame, column: str, value) -> DataFrame:
-    """Rows in the row groups a reader must decode for ``column = value``.
-
-    Parquet readers skip a row group whose min/max statistics exclude the
-    value; this counts the rows of the others, one task per batch of files
-    reading only file footers.
+                    stats = group.column(key).statistics if key is not None else None
+                    if stats is not None and stats.has_min_max and not stats.min <= value <= stats.max:
+                        continue
+                    rows += group.num_rows
+                    size += sum(group.column(i).total_compressed_size for i in wanted)
+                rows_out.append(rows)
+                bytes_out.append(size)
+            yield pd.DataFrame({"path": batch["path"], "rows_scanned": rows_out, "bytes_read": bytes_out})
+
+    return cost
+
+
+def scan_cost(files: DataFrame, column: str, value, read_columns: Sequence[str]) -> DataFrame:
+    """Rows and column bytes a Parquet reader decodes for ``column = value``.
+
+    A reader skips row groups whose min/max statistics exclude the value and
+    fetches only the chunks of the columns it needs from the rest. Per file:
+    the rows of the other row groups and the compressed size of their
+    ``read_columns`` chunks (footers not counted). Footers are read inside
+    tasks, a batch of files per task.
     """
-    return files.select("path").mapInPandas(_row_group_rows(column, value), "path string, rows_scanned long")
+    return files.select("path").mapInPandas(
+        _scan_cost(column, value, list(read_columns)), "path string, rows_scanned long, bytes_read long"
+    )
 
 
 def compare_layouts(
@@ -203,17 +209,22 @@ def compare_layouts(
     """Run "trips of ``vendor`` picked up in ``[first, last]``" on each copy.
 
     ``copies`` maps a layout name to (table, location, day partition column
-    or None). One row per layout: ``trips`` (the answer), ``files_read`` and
-    ``bytes_read`` (the files the pruned scan opens) and ``rows_scanned``
-    (rows in row groups the vendor's statistics do not exclude).
+    or None). One row per layout: ``trips`` (the answer), ``files_read``
+    (files the pruned scan opens), ``bytes_read`` (compressed bytes of the
+    column chunks it decodes: the vendor, plus the pickup time where no day
+    partition answers the day test) and ``rows_scanned`` (rows in row groups
+    the vendor's statistics do not exclude).
     """
     rows = []
     for layout, (table, location, day_column) in copies.items():
         trips = vendor_trips(table, vendor, first, last, day_column).first()["trips"]
         opened = files_opened(spark, location, day_column, first, last)
-        size = opened.agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("b")).first()
-        scanned = rows_read(opened, "VendorID", vendor).agg(F.sum("rows_scanned")).first()[0]
-        rows.append((layout, trips, size["n"], size["b"] or 0, scanned or 0))
+        needed = ["VendorID"] + ([] if day_column else ["tpep_pickup_datetime"])
+        cost = scan_cost(opened, "VendorID", vendor, needed).agg(
+            F.count(F.lit(1)).alias("files"), F.sum("bytes_read").alias("bytes"),
+            F.sum("rows_scanned").alias("rows"),
+        ).first()
+        rows.append((layout, trips, cost["files"], cost["bytes"] or 0, cost["rows"] or 0))
     return spark.createDataFrame(
         rows, "layout string, trips long, files_read long, bytes_read long, rows_scanned long"
     )
