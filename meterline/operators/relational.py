@@ -133,14 +133,15 @@ def lookup_roles(
 
 
 def keep_matching(fact: DataFrame, dim: DataFrame, fk: str, pk: str) -> DataFrame:
-    """Semi join: trips whose key is among ``dim``'s keys; never multiplies a trip."""
-    keys = bounded_broadcast(dim.select(F.col(pk).alias("__pk")).distinct())
+    """Semi join: trips whose key is among ``dim``'s keys; never multiplies a trip,
+    so repeated keys need no deduplication (and no shuffle) first."""
+    keys = bounded_broadcast(dim.select(F.col(pk).alias("__pk")))
     return fact.join(keys, F.col(fk) == F.col("__pk"), "left_semi")
 
 
 def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     """Rows whose non-NULL key has no parent row (what a relationship test runs)."""
-    keys = bounded_broadcast(parent.select(F.col(pk).alias("__pk")).distinct())
+    keys = bounded_broadcast(parent.select(F.col(pk).alias("__pk")))
     return child.filter(F.col(fk).isNotNull()).join(
         keys, F.col(fk) == F.col("__pk"), "left_anti"
     )

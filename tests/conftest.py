@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, table folders and a SQL oracle."""
+"""Shared fixtures: one local Spark session, table folders and SQL comparisons in DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Analytic questions against their reference SQL, plus order and edge cases."""
+"""Analytic questions against the same answers in SQL, plus order and edge cases."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reports against reference SQL; estimates against exact answers."""
+"""Reports against the same answers in SQL; estimates against exact answers."""
 
 from __future__ import annotations
 
