@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline import tables
@@ -95,6 +95,44 @@ FROM p GROUP BY 1, 2
 """
 
 
+# --- zone shares per service and month ----------------------------------------------------
+
+def zone_shares(pickups: DataFrame) -> DataFrame:
+    """Each pickup zone's trips and share of its service's trips per pickup month.
+
+    ``pickups`` has ``service, pickup, PULocationID``. Trips are counted per
+    (service, month, zone) first (map-side combined); the month totals come
+    from a window over those counts, which are few (zones x months), so a
+    hot zone never gathers its rows in one task.
+    """
+    counts = pickups.groupBy(
+        "service", C.month_label("pickup").alias("pickup_month"), "PULocationID"
+    ).agg(F.count(F.lit(1)).alias("trips"))
+    month = Window.partitionBy("service", "pickup_month")
+    return counts.withColumn("share", F.col("trips") / F.sum("trips").over(month))
+
+
+def run_zone_trip_share(spark: SparkSession, folder: str) -> DataFrame:
+    out = None
+    for service, label in (("yellow", "Yellow"), ("green", "Green"), ("fhv", "FHV")):
+        part = tables.trips(spark, folder, service).select(
+            F.lit(label).alias("service"), F.col(PICKUP_COLUMN[service]).alias("pickup"), "PULocationID"
+        )
+        out = part if out is None else out.unionByName(part)
+    return zone_shares(out)
+
+
+ZONE_TRIP_SHARE_SQL = """
+WITH p AS (
+  SELECT 'Yellow' AS service, strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month, PULocationID
+  FROM yellow_trips
+  UNION ALL SELECT 'Green', strftime(lpep_pickup_datetime, '%Y-%m'), PULocationID FROM green_trips
+  UNION ALL SELECT 'FHV', strftime(pickup_datetime, '%Y-%m'), PULocationID FROM fhv_trips),
+c AS (SELECT service, pickup_month, PULocationID, count(*) AS trips FROM p GROUP BY ALL)
+SELECT *, trips / sum(trips) OVER (PARTITION BY service, pickup_month) AS share FROM c
+"""
+
+
 # --- bases per file month -------------------------------------------------------------------
 
 def base_monthly_trips(fhv: DataFrame) -> DataFrame:

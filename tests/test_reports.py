@@ -15,6 +15,7 @@ CASES = [
     (P.run_revenue_by_zone_month, P.REVENUE_BY_ZONE_MONTH_SQL),
     (P.run_borough_flow_matrix, P.BOROUGH_FLOW_MATRIX_SQL),
     (P.run_null_profile, P.NULL_PROFILE_SQL),
+    (P.run_zone_trip_share, P.ZONE_TRIP_SHARE_SQL),
 ]
 
 
