@@ -108,3 +108,12 @@ def test_table_comments(spark, tiny, scratch_dir):
     assert described["borough"].startswith("Borough")
     extended = spark.sql("DESCRIBE TABLE EXTENDED dim_zones").collect()
     assert any(r.col_name == "Comment" and "Zone dimension" in r.data_type for r in extended)
+
+
+def test_capped_rows_are_staged_rows(spark, small):
+    from collections import Counter
+
+    capped = Counter(tuple(r) for r in M.run_limit_test_run(spark, small).collect())
+    staged = Counter(tuple(r) for r in M.run_stg_fhv_trips(spark, small).collect())
+    assert sum(capped.values()) == 100
+    assert all(staged[k] >= n for k, n in capped.items())

@@ -77,3 +77,21 @@ def test_routes_named_keep_every_route(spark, small):
     plain = Q.run_priciest_routes(spark, small)
     assert named.count() == plain.count()
     assert named.filter(F.col("route").isNull()).count() == 0
+
+
+def test_filters_and_columns_reach_the_scan(spark, small):
+    from conftest import plan_text
+
+    plan = plan_text(Q.run_trips_on_day(spark, small))
+    scan = plan.split("Scan parquet")[-1]
+    assert "PushedFilters: [IsNotNull(tpep_pickup_datetime), GreaterThanOrEqual(tpep_pickup_datetime" in scan
+    read_schema = [line for line in scan.splitlines() if line.startswith("ReadSchema")][0]
+    assert "tip_amount" not in read_schema and "source_file" not in read_schema
+
+
+def test_aggregation_combines_before_the_shuffle(spark, small):
+    from conftest import plan_text
+
+    plan = plan_text(Q.run_priciest_routes(spark, small))
+    assert plan.count("HashAggregate") >= 2
+    assert "partial_avg" in plan and "partial_count" in plan
