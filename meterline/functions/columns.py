@@ -25,6 +25,34 @@ def day_of(ts: ColumnOrName) -> Column:
     return F.to_date(_col(ts))
 
 
+def hour_start(ts: ColumnOrName) -> Column:
+    """A wall-clock timestamp truncated to its hour, whatever the session zone.
+
+    Built from the timestamp's own fields: ``date_trunc`` goes through the
+    session zone and shifts wall-clock hours that fall in a daylight-saving gap.
+    """
+    c = _col(ts)
+    return F.make_timestamp_ntz(
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0)
+    )
+
+
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_wall_clock(instant: ColumnOrName) -> Column:
+    """The UTC wall-clock time of an instant (a zone-aware timestamp).
+
+    Computed from microseconds since the epoch, so no session zone (and no
+    daylight-saving overlap) is involved.
+    """
+    micros = F.unix_micros(_col(instant))
+    days = F.floor(micros / F.lit(_MICROS_PER_DAY))
+    rest = (micros - days * F.lit(_MICROS_PER_DAY)) / F.lit(1_000_000)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(days.cast("int"), F.lit(0), F.lit(0), rest.cast("decimal(18,6)"))
+
+
 def month_label(ts: ColumnOrName) -> Column:
     """``yyyy-MM`` of a timestamp; NULL stays NULL."""
     return F.date_format(_col(ts), "yyyy-MM")

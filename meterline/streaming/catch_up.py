@@ -52,7 +52,7 @@ def _load_batch(spark: SparkSession, files: DataFrame, batch_id: int, landing: s
     root = lake_root.rstrip("/")
     files = files.select(
         "path", _relative("path", landing).alias("file_path"),
-        F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime")).alias("landed_at"),
+        C.utc_wall_clock("modificationTime").alias("landed_at"),
     )
     earlier = read_manifest(spark, lake_root, dataset)
     if earlier is not None:

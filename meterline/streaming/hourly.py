@@ -18,13 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterline.functions import columns as C
+
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def hourly_counts(trips: DataFrame, pickup: str = "tpep_pickup_datetime",
                   zone: str = "PULocationID") -> DataFrame:
     """Trips per pickup zone and pickup hour (NULL zones form a group)."""
-    hour = F.date_trunc("hour", F.col(pickup)).cast("timestamp_ntz")
+    hour = C.hour_start(pickup)
     return trips.filter(F.col(pickup).isNotNull()).groupBy(
         F.col(zone).alias(zone), hour.alias("hour_start")
     ).agg(F.count(F.lit(1)).alias("trips"))

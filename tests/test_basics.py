@@ -129,3 +129,27 @@ def test_distinct_keeps_null_once(spark):
 def test_zones_broadcast_in_plan(spark, small):
     plan = plan_text(B.run_join_role_playing(spark, small))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_hour_start_ignores_session_zone(spark):
+    df = spark.createDataFrame([(dt.datetime(2019, 3, 10, 2, 30, 5, 7),), (None,)], "t timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r[0] for r in df.select(C.hour_start("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [dt.datetime(2019, 3, 10, 2, 0), None]
+
+
+def test_utc_wall_clock_ignores_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 2019-11-03 05:30 UTC is 01:30 in New York's repeated (fall-back) hour.
+        df = spark.createDataFrame([(1572759000123456,), (0,), (None,)], "m long").select(
+            F.timestamp_micros("m").alias("instant"))
+        got = [r[0] for r in df.select(C.utc_wall_clock("instant")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [dt.datetime(2019, 11, 3, 5, 30, 0, 123456), dt.datetime(1970, 1, 1), None]
