@@ -191,9 +191,18 @@ def distinct_values(df: DataFrame, *columns: str) -> DataFrame:
 
 # --- order and limits --------------------------------------------------------
 
-def sort_desc(df: DataFrame, *columns: str) -> DataFrame:
-    """Sort descending with NULLs first, as a relational store orders them."""
-    return df.orderBy(*[F.col(c).desc_nulls_first() for c in columns])
+def sort_desc(df: DataFrame, *columns: str, tiebreak: Sequence[str] = ()) -> DataFrame:
+    """Sort descending with NULLs first, as a relational store orders them.
+
+    A global sort range-partitions on its sort key, and rows with equal keys
+    always land in one task: sorting a large table on a column with a
+    handful of values would put a large share of it in each of a handful of
+    tasks. ``tiebreak`` columns (for callers that accept ties in any order)
+    extend the key so equal values spread over many tasks.
+    """
+    return df.orderBy(
+        *[F.col(c).desc_nulls_first() for c in columns], *[F.col(c).asc_nulls_first() for c in tiebreak]
+    )
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank") -> DataFrame:

@@ -262,7 +262,8 @@ def run_sort_desc(spark: SparkSession, folder: str) -> DataFrame:
     green = tables.trips(spark, folder, "green").select(
         "VendorID", "lpep_pickup_datetime", "passenger_count", "total_amount"
     )
-    return R.sort_desc(green, "passenger_count")
+    return R.sort_desc(green, "passenger_count",
+                       tiebreak=["lpep_pickup_datetime", "VendorID", "total_amount"])
 
 
 SORT_DESC_SQL = """

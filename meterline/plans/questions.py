@@ -35,7 +35,8 @@ TRIPS_ON_DAY_COLUMNS = [
 def trips_on_day(trips: DataFrame, day: str) -> DataFrame:
     """One day's trips (pickup from 00:00:00 to 23:59:59), most passengers first."""
     rows = R.between_times(trips, "tpep_pickup_datetime", f"{day} 00:00:00", f"{day} 23:59:59")
-    return R.sort_desc(rows.select(*TRIPS_ON_DAY_COLUMNS), "passenger_count")
+    return R.sort_desc(rows.select(*TRIPS_ON_DAY_COLUMNS), "passenger_count",
+                       tiebreak=["tpep_pickup_datetime", "PULocationID", "DOLocationID"])
 
 
 def run_trips_on_day(spark: SparkSession, folder: str, day: str = "2019-06-15") -> DataFrame:
