@@ -88,6 +88,16 @@ def parse_timestamp(text: ColumnOrName, fmt: str | None = None) -> Column:
     return F.to_timestamp_ntz(c, F.lit(fmt)) if fmt else F.to_timestamp_ntz(c)
 
 
+def to_timestamp_value(value: ColumnOrName, null_tokens: tuple[str, ...] = ("", "NA")) -> Column:
+    """Text or a datetime as a wall-clock timestamp; missing-value tokens give NULL.
+
+    Other text must name a valid time (ANSI cast), or the job fails.
+    """
+    c = _col(value)
+    as_text = c.cast("string")
+    return F.when(c.isNotNull() & ~as_text.isin(*null_tokens), c.cast("timestamp_ntz"))
+
+
 def to_zone_id(value: ColumnOrName, null_tokens: tuple[str, ...] = ("", "NA")) -> Column:
     """A location id from text or a number.
 

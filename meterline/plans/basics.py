@@ -443,3 +443,122 @@ SELECT file_path, line_number, landed_at, raw,
             ELSE CAST(round(CAST(trim(raw) AS DOUBLE)) AS BIGINT) END AS pickup_locationid
 FROM r
 """
+
+
+# --- projections, tags, CTE chains and simple column functions ------------------------------
+
+def run_project_rename(spark: SparkSession, folder: str) -> DataFrame:
+    """Zones with columns picked, reordered and renamed."""
+    zones = tables.zones(spark, folder)
+    return zones.select(
+        F.col("LocationID").alias("zone_id"), F.col("Zone").alias("zone_name"),
+        F.col("Borough").alias("borough"),
+    )
+
+
+PROJECT_RENAME_SQL = "SELECT LocationID AS zone_id, Zone AS zone_name, Borough AS borough FROM taxi_zones"
+
+
+def tag(df: DataFrame, name: str, value) -> DataFrame:
+    """All columns plus a constant column."""
+    return df.withColumn(name, F.lit(value))
+
+
+def run_tag_literal(spark: SparkSession, folder: str) -> DataFrame:
+    return tag(tables.trips(spark, folder, "green"), "service_type", "Green")
+
+
+TAG_LITERAL_SQL = "SELECT *, 'Green' AS service_type FROM green_trips"
+
+
+def borough_trips_sql(spark: SparkSession, green: DataFrame, yellow: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips per service and known pickup borough, written as a chain of named
+    subqueries in SQL over the given frames (no session views are created)."""
+    return spark.sql(
+        """
+        WITH green AS (SELECT 'Green' AS service_type, PULocationID FROM {green}),
+             yellow AS (SELECT 'Yellow' AS service_type, PULocationID FROM {yellow}),
+             trips AS (SELECT * FROM green UNION ALL SELECT * FROM yellow),
+             known AS (SELECT LocationID, Borough FROM {zones} WHERE Borough <> 'Unknown')
+        SELECT t.service_type, k.Borough AS pickup_borough, count(*) AS trips
+        FROM trips t JOIN known k ON t.PULocationID = k.LocationID
+        GROUP BY t.service_type, k.Borough
+        """,
+        green=green, yellow=yellow, zones=zones,
+    )
+
+
+def run_cte_chain(spark: SparkSession, folder: str) -> DataFrame:
+    return borough_trips_sql(
+        spark, tables.trips(spark, folder, "green"), tables.trips(spark, folder, "yellow"),
+        tables.zones(spark, folder),
+    )
+
+
+CTE_CHAIN_SQL = """
+WITH green AS (SELECT 'Green' AS service_type, PULocationID FROM green_trips),
+     yellow AS (SELECT 'Yellow' AS service_type, PULocationID FROM yellow_trips),
+     trips AS (SELECT * FROM green UNION ALL SELECT * FROM yellow),
+     known AS (SELECT LocationID, Borough FROM taxi_zones WHERE Borough <> 'Unknown')
+SELECT t.service_type, k.Borough AS pickup_borough, count(*) AS trips
+FROM trips t JOIN known k ON t.PULocationID = k.LocationID
+GROUP BY t.service_type, k.Borough
+"""
+
+
+def run_date_of_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    trips = tables.trips(spark, folder, "yellow")
+    return trips.select("tpep_pickup_datetime", C.day_of("tpep_pickup_datetime").alias("pickup_day"))
+
+
+DATE_OF_TIMESTAMP_SQL = """
+SELECT tpep_pickup_datetime, CAST(tpep_pickup_datetime AS DATE) AS pickup_day FROM yellow_trips
+"""
+
+
+def pickup_times_of_lines(
+    lines: DataFrame, field: int = 2, skip_months: Sequence[str] = ("2019-05", "2020-01")
+) -> DataFrame:
+    """Pickup time text of delivered FHV lines cast to timestamps.
+
+    Data lines of files not named for ``skip_months`` (trailing carriage
+    return removed, empty lines skipped); ``raw`` is the ``field``-th
+    comma-separated value.
+    """
+    text = F.regexp_replace("line", r"\r$", "")
+    month = C.file_month("file_path")
+    rows = lines.filter((F.col("line_number") > 1) & ~month.isin(*skip_months)).select(
+        "file_path", "line_number", "landed_at", text.alias("text")
+    ).filter(F.col("text") != "")
+    raw = F.try_element_at(F.split("text", ","), F.lit(field))
+    return rows.select(
+        "file_path", "line_number", "landed_at", raw.alias("raw"),
+        C.to_timestamp_value(raw).alias("pickup_datetime"),
+    )
+
+
+def run_cast_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    return pickup_times_of_lines(tables.landing_lines(spark, folder))
+
+
+CAST_TIMESTAMP_SQL = """
+WITH l AS (
+  SELECT file_path, line_number, landed_at, regexp_replace(line, '\\r$', '') AS text
+  FROM landing_lines
+  WHERE line_number > 1
+    AND regexp_extract(file_path, '(\\d{4}-\\d{2})\\.csv$', 1) NOT IN ('2019-05', '2020-01')),
+r AS (SELECT file_path, line_number, landed_at, string_split(text, ',')[2] AS raw
+      FROM l WHERE text <> '')
+SELECT file_path, line_number, landed_at, raw,
+       CASE WHEN raw IS NULL OR raw IN ('', 'NA') THEN NULL ELSE CAST(raw AS TIMESTAMP) END
+         AS pickup_datetime
+FROM r
+"""
+
+
+def run_string_lower(spark: SparkSession, folder: str) -> DataFrame:
+    zones = tables.zones(spark, folder)
+    return zones.select("LocationID", "Zone", F.lower("Zone").alias("zone_lower"))
+
+
+STRING_LOWER_SQL = "SELECT LocationID, Zone, lower(Zone) AS zone_lower FROM taxi_zones"

@@ -38,6 +38,12 @@ CASES = [
     (B.run_payment_type_label, B.PAYMENT_TYPE_LABEL_SQL),
     (B.run_trip_surrogate_key, B.TRIP_SURROGATE_KEY_SQL),
     (B.run_cast_integer, B.CAST_INTEGER_SQL),
+    (B.run_project_rename, B.PROJECT_RENAME_SQL),
+    (B.run_tag_literal, B.TAG_LITERAL_SQL),
+    (B.run_cte_chain, B.CTE_CHAIN_SQL),
+    (B.run_date_of_timestamp, B.DATE_OF_TIMESTAMP_SQL),
+    (B.run_cast_timestamp, B.CAST_TIMESTAMP_SQL),
+    (B.run_string_lower, B.STRING_LOWER_SQL),
 ]
 
 
