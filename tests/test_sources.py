@@ -160,3 +160,12 @@ def test_external_glob_sees_new_files(spark, scratch_dir):
     catalog.register_external(spark, "ext_none", "parquet", os.path.join(folder, "a"),
                               schema=spark.createDataFrame([], schema).schema, glob_filter="nothing-*.parquet")
     assert catalog.read_table(spark, "ext_none").count() == 0
+
+
+def test_jdbc_parallel_read(spark):
+    url = "jdbc:derby:memory:tests;create=true"
+    df = spark.range(1000).selectExpr("id", "id * 2 AS twice")
+    jdbc.write_jdbc(df, url, "numbers_t", "overwrite", num_partitions=4)
+    back = jdbc.read_jdbc(spark, url, "numbers_t", "id", 0, 1000, num_partitions=5)
+    assert back.rdd.getNumPartitions() == 5
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
