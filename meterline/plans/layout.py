@@ -25,9 +25,11 @@ FHV_COLUMNS = ["dispatching_base_num", "pickup_datetime", "dropoff_datetime", "P
 TRIP_SLICE = ["VendorID", "tpep_pickup_datetime", "PULocationID", "DOLocationID",
               "total_amount", "source_file"]
 
-# Row groups small enough that sorting by a key lets a lookup skip some at
-# test scale; at production scale the Parquet default (128 MB) is right.
-SMALL_ROW_GROUP_BYTES = 64 * 1024
+# Row groups of about a hundred rows (the writer checks sizes every hundred
+# rows), so that at small scale a day's file holds several groups and a key
+# lookup on a clustered copy can skip some; at production scale the Parquet
+# default (128 MB) already gives many groups per day.
+SMALL_ROW_GROUP_BYTES = 4 * 1024
 
 
 def _root(spark: SparkSession) -> str:
