@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions import columns as C
 from meterline.operators.relational import bounded_broadcast
-from meterline.plans.pipelines import read_lines
+from meterline.plans.loads import read_lines
 
 BATCH = "batch_id"
 # Columns of a file listing (the contents column is never read).

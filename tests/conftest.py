@@ -61,7 +61,7 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return float(f"{value:.9g}")
+        return value
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
     return value
@@ -85,12 +85,31 @@ def sql_rows(folder: str, sql: str) -> list[tuple]:
     return out
 
 
+def _close(a: tuple, b: tuple) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-12):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
-    """Equal as multisets (order ignored), floats to nine significant digits."""
+    """Equal as multisets (order ignored); floats may differ by summation order."""
     a, e = Counter(actual), Counter(expected)
-    missing = list((e - a).elements())[:5]
-    extra = list((a - e).elements())[:5]
-    assert not missing and not extra, f"missing {missing}, unexpected {extra}"
+    missing = list((e - a).elements())
+    extra = list((a - e).elements())
+    unmatched = []
+    for row in missing:
+        partner = next((i for i, other in enumerate(extra) if _close(row, other)), None)
+        if partner is None:
+            unmatched.append(row)
+        else:
+            extra.pop(partner)
+    assert not unmatched and not extra, f"missing {unmatched[:5]}, unexpected {extra[:5]}"
 
 
 def plan_text(df) -> str:

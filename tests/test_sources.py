@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from meterline.plans import pipelines as P
+from meterline.plans import loads as P
 from meterline.schemas import FHV, ZONES
 from meterline.sinks import lake
 from meterline.sources import catalog, jdbc
