@@ -54,8 +54,18 @@ def utc_wall_clock(instant: ColumnOrName) -> Column:
 
 
 def month_label(ts: ColumnOrName) -> Column:
-    """``yyyy-MM`` of a timestamp; NULL stays NULL."""
-    return F.date_format(_col(ts), "yyyy-MM")
+    """``yyyy-MM`` of a wall-clock timestamp; NULL stays NULL.
+
+    Built from the timestamp's fields, so no session zone is involved.
+    """
+    c = _col(ts)
+    return F.when(c.isNotNull(), F.format_string("%04d-%02d", F.year(c), F.month(c)))
+
+
+def month_number(ts: ColumnOrName) -> Column:
+    """Months since year 0 (``year * 12 + month - 1``): cheap to group and compare."""
+    c = _col(ts)
+    return F.year(c) * 12 + F.month(c) - 1
 
 
 def file_month(source_file: ColumnOrName) -> Column:
@@ -126,8 +136,19 @@ def surrogate_key(*cols: ColumnOrName) -> Column:
 
 
 def timestamp_text(ts: ColumnOrName) -> Column:
-    """A timestamp as ``yyyy-MM-dd HH:mm:ss.SSSSSS`` text (full precision)."""
-    return F.date_format(_col(ts), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    """A wall-clock timestamp as ``yyyy-MM-dd HH:mm:ss.SSSSSS`` text (full precision).
+
+    Built from the timestamp's fields, so the text never depends on the
+    session zone (formatting through it would move times in a
+    daylight-saving gap).
+    """
+    c = _col(ts)
+    micros = (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("long") % 1_000_000
+    text = F.format_string(
+        "%04d-%02d-%02d %02d:%02d:%02d.%06d",
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.second(c), micros,
+    )
+    return F.when(c.isNotNull(), text)
 
 
 def trip_key(vendor: ColumnOrName, pickup: ColumnOrName) -> Column:

@@ -37,16 +37,24 @@ def _pickups(spark: SparkSession, folder: str, labels: Mapping[str, str]) -> Dat
 
 def late_rows_by_file(pickups: DataFrame) -> DataFrame:
     """Per service and file: rows, rows picked up before / after the file's month,
-    and rows without a pickup."""
+    and rows without a pickup.
+
+    Rows are first counted per (service, file, pickup month), which needs
+    only two integer fields per row; the file's own month is parsed once per
+    group of that much smaller result and compared there.
+    """
+    per_month = pickups.groupBy(
+        "service", "source_file", C.month_number("pickup").alias("__m")
+    ).agg(F.count(F.lit(1)).alias("__n"))
     month = C.file_month("source_file")
-    start = C.month_start(month)
-    end = F.add_months(start, 1).cast("timestamp_ntz")
-    return pickups.groupBy("service", "source_file").agg(
-        F.first(month).alias("source_month"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("pickup") < start).alias("earlier"),
-        F.count_if(F.col("pickup") >= end).alias("later"),
-        F.count_if(F.col("pickup").isNull()).alias("null_pickup"),
+    file_m = (F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 6, 2).cast("int") - 1)
+    return per_month.select(
+        "service", "source_file", month.alias("source_month"), file_m.alias("__fm"), "__m", "__n"
+    ).groupBy("service", "source_file", "source_month").agg(
+        F.sum("__n").cast("long").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("__m") < F.col("__fm"), F.col("__n"))), F.lit(0)).cast("long").alias("earlier"),
+        F.coalesce(F.sum(F.when(F.col("__m") > F.col("__fm"), F.col("__n"))), F.lit(0)).cast("long").alias("later"),
+        F.coalesce(F.sum(F.when(F.col("__m").isNull(), F.col("__n"))), F.lit(0)).cast("long").alias("null_pickup"),
     )
 
 

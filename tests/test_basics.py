@@ -159,3 +159,15 @@ def test_utc_wall_clock_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == [dt.datetime(2019, 11, 3, 5, 30, 0, 123456), dt.datetime(1970, 1, 1), None]
+
+
+def test_texts_of_times_ignore_session_zone(spark):
+    t = dt.datetime(2019, 3, 10, 2, 30, 5, 7)
+    df = spark.createDataFrame([(t,), (None,)], "t timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [tuple(r) for r in df.select(C.timestamp_text("t"), C.month_label("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [("2019-03-10 02:30:05.000007", "2019-03"), (None, None)]
