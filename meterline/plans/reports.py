@@ -144,14 +144,19 @@ SELECT *, trips / sum(trips) OVER (PARTITION BY service, pickup_month) AS share
 # --- bases per file month -------------------------------------------------------------------
 
 def base_monthly_trips(fhv: DataFrame) -> DataFrame:
-    """Trips, shared rides and rows with a pickup zone per base and file month."""
-    return fhv.groupBy(
-        "dispatching_base_num", C.file_month("source_file").alias("source_month")
-    ).agg(
+    """Trips, shared rides and rows with a pickup zone per base and file month.
+
+    Counted per (base, file) first; the month is parsed from each file name
+    once per group, then the few files of a month are added up.
+    """
+    per_file = fhv.groupBy("dispatching_base_num", "source_file").agg(
         F.count(F.lit(1)).alias("trips"),
         F.count_if(F.col("SR_Flag") == 1).alias("shared"),
         F.count("PULocationID").alias("with_pickup_zone"),
     )
+    return per_file.groupBy(
+        "dispatching_base_num", C.file_month("source_file").alias("source_month")
+    ).agg(*[F.sum(c).cast("long").alias(c) for c in ("trips", "shared", "with_pickup_zone")])
 
 
 def run_base_monthly_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,14 +263,20 @@ FROM fact GROUP BY 1, 2, 3
 # --- cheap estimates at scale ------------------------------------------------------------------
 
 def approx_distinct_by_month(fhv: DataFrame, column: str = "dispatching_base_num",
-                             rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL values per file month.
+                             lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct non-NULL values per file month.
 
-    Each task keeps a fixed-size sketch per month and only sketches are
-    shuffled, so cost does not grow with the number of distinct values.
+    One mergeable sketch (``2^lg_config_k`` buckets, about 0.8% relative
+    error at 14) is built per file from the rows of each task, so only
+    sketches are shuffled; the sketches of a month's files are then unioned.
+    Cost does not grow with the number of distinct values.
     """
-    return fhv.groupBy(C.file_month("source_file").alias("source_month")).agg(
-        F.approx_count_distinct(column, rsd).cast("double").alias("approx_bases")
+    per_file = fhv.groupBy("source_file").agg(F.hll_sketch_agg(column, lg_config_k).alias("sketch"))
+    per_month = per_file.groupBy(C.file_month("source_file").alias("source_month")).agg(
+        F.hll_union_agg("sketch").alias("sketch")
+    )
+    return per_month.select(
+        "source_month", F.hll_sketch_estimate("sketch").cast("double").alias("approx_bases")
     )
 
 
