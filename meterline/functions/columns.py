@@ -135,25 +135,14 @@ def surrogate_key(*cols: ColumnOrName) -> Column:
     return F.md5(F.concat_ws("-", *parts))
 
 
-def timestamp_text(ts: ColumnOrName) -> Column:
-    """A wall-clock timestamp as ``yyyy-MM-dd HH:mm:ss.SSSSSS`` text (full precision).
+def trip_key(vendor: ColumnOrName, pickup: ColumnOrName) -> Column:
+    """Trip id from vendor and pickup time.
 
-    Built from the timestamp's fields, so the text never depends on the
-    session zone (formatting through it would move times in a
-    daylight-saving gap).
+    The pickup is rendered by casting the wall-clock timestamp to text, which
+    keeps every microsecond (trailing zeros of the fraction dropped) and
+    involves no session zone, so different times never share a text.
     """
-    c = _col(ts)
-    micros = (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("long") % 1_000_000
-    text = F.format_string(
-        "%04d-%02d-%02d %02d:%02d:%02d.%06d",
-        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.second(c), micros,
-    )
-    return F.when(c.isNotNull(), text)
-
-
-def trip_key(vendor: ColumnOrName, pickup: ColumnOrName) -> Column:
-    """Trip id from vendor and pickup time; the pickup keeps its microseconds."""
-    return surrogate_key(vendor, timestamp_text(pickup))
+    return surrogate_key(vendor, _col(pickup).cast("string"))
 
 
 def decode(code: ColumnOrName, mapping: Mapping[int, str] = PAYMENT_TYPES) -> Column:

@@ -396,11 +396,11 @@ def run_trip_surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# The trip id spelled out: MD5 of vendor and microsecond pickup text joined by '-'.
+# The trip id spelled out: MD5 of vendor and pickup time text joined by '-'.
 TRIP_SURROGATE_KEY_SQL = """
 SELECT VendorID, tpep_pickup_datetime,
        md5(coalesce(CAST(VendorID AS VARCHAR), '') || '-' ||
-           coalesce(strftime(tpep_pickup_datetime, '%Y-%m-%d %H:%M:%S.%f'), '')) AS tripid
+           coalesce(CAST(tpep_pickup_datetime AS VARCHAR), '')) AS tripid
 FROM yellow_trips
 """
 

@@ -157,7 +157,7 @@ def _staged_metered_sql(table: str, prefix: str, green: bool) -> str:
     ehail = "ehail_fee" if green else "CAST(NULL AS DOUBLE) AS ehail_fee"
     return f"""
 SELECT md5(coalesce(CAST(VendorID AS VARCHAR), '') || '-' ||
-           coalesce(strftime({prefix}_pickup_datetime, '%Y-%m-%d %H:%M:%S.%f'), '')) AS tripid,
+           coalesce(CAST({prefix}_pickup_datetime AS VARCHAR), '')) AS tripid,
        VendorID AS vendorid, RatecodeID AS ratecodeid, PULocationID AS pickup_locationid,
        DOLocationID AS dropoff_locationid, {prefix}_pickup_datetime AS pickup_datetime,
        {prefix}_dropoff_datetime AS dropoff_datetime, store_and_fwd_flag, passenger_count,
