@@ -82,11 +82,6 @@ def lake_object_name(source_file: ColumnOrName) -> Column:
     return F.regexp_replace(_col(source_file), r"\.csv$", ".parquet")
 
 
-def month_start(month: ColumnOrName) -> Column:
-    """First instant of a ``YYYY-MM`` month, as a wall-clock timestamp."""
-    return F.to_timestamp_ntz(F.concat(_col(month), F.lit("-01 00:00:00")))
-
-
 def parse_timestamp(text: ColumnOrName, fmt: str | None = None) -> Column:
     """Text to a wall-clock timestamp with no zone shift.
 
