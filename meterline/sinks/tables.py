@@ -33,11 +33,13 @@ from pyspark.sql import types as T
 from meterline.functions.columns import day_of
 
 
-def _quote(name: str) -> str:
+def quote_name(name: str) -> str:
+    """A possibly qualified table name with each part in backticks."""
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def _sql_text(text: str) -> str:
+def sql_string(text: str) -> str:
+    """``text`` as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -102,7 +104,7 @@ def register_table(
     (partition columns last, as stored) instead of inferred from the files
     and folder names; partition folders are then discovered and registered.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    spark.sql(f"DROP TABLE IF EXISTS {quote_name(name)}")
     if schema is None:
         spark.catalog.createTable(name, path=path, source=fmt, **dict(options or {}))
     else:
@@ -110,12 +112,12 @@ def register_table(
         fields += [schema[p] for p in partition_by]
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
         opts = dict(options or {})
-        opt_sql = ", ".join(f"{_sql_text(k)} = {_sql_text(v)}" for k, v in opts.items())
+        opt_sql = ", ".join(f"{sql_string(k)} = {sql_string(v)}" for k, v in opts.items())
         spark.sql(
-            f"CREATE TABLE {_quote(name)} ({ddl}) USING {fmt}"
+            f"CREATE TABLE {quote_name(name)} ({ddl}) USING {fmt}"
             + (f" PARTITIONED BY ({', '.join(f'`{p}`' for p in partition_by)})" if partition_by else "")
             + (f" OPTIONS ({opt_sql})" if opt_sql else "")
-            + f" LOCATION {_sql_text(path)}"
+            + f" LOCATION {sql_string(path)}"
         )
     if partition_by:
         spark.catalog.recoverPartitions(name)
@@ -163,9 +165,9 @@ def describe(
 ) -> None:
     """Attach a table description and column comments."""
     if comment:
-        spark.sql(f"COMMENT ON TABLE {_quote(name)} IS {_sql_text(comment)}")
+        spark.sql(f"COMMENT ON TABLE {quote_name(name)} IS {sql_string(comment)}")
     for column, text in (column_comments or {}).items():
-        spark.sql(f"ALTER TABLE {_quote(name)} ALTER COLUMN `{column}` COMMENT {_sql_text(text)}")
+        spark.sql(f"ALTER TABLE {quote_name(name)} ALTER COLUMN `{column}` COMMENT {sql_string(text)}")
 
 
 def materialize(

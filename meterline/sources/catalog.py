@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from meterline.sinks.tables import _quote, _sql_text, register_table, write_table
+from meterline.sinks.tables import quote_name, register_table, sql_string, write_table
 from meterline.sources.csv import read_csv
 
 
@@ -37,7 +37,7 @@ def register_external(
 
 def ensure_database(spark: SparkSession, name: str, location: str) -> None:
     """Create database ``name`` stored at ``location`` unless it exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(name)} LOCATION {_sql_text(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(name)} LOCATION {sql_string(location)}")
 
 
 def register_source(spark: SparkSession, logical_name: str, table: str) -> None:
