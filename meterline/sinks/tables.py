@@ -62,9 +62,14 @@ def layout(
     keys = [*partition_by, *cluster_by, *split_by]
     if not keys:
         return df
-    cols = [F.col(k).asc_nulls_first() for k in keys]
+    # Rows equal in every key (exact copies can be a large share of a
+    # table) cannot be split by range; the input partition a row comes from
+    # is the last key, so such a group spreads over tasks in pieces no
+    # larger than one input partition. It is stable when a task is retried.
+    tagged = df.withColumn("__split", F.spark_partition_id())
+    cols = [F.col(k).asc_nulls_first() for k in [*keys, "__split"]]
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    return tagged.repartitionByRange(n, *cols).sortWithinPartitions(*cols).drop("__split")
 
 
 def write_files(

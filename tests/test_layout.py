@@ -132,3 +132,11 @@ def test_materialized_table_comments(spark, small):
     L.run_materialize_table(spark, small)
     described = {r.col_name: r.comment for r in spark.sql("DESCRIBE TABLE dim_zones").collect()}
     assert described["zone"] == "Zone name as delivered."
+
+
+def test_copies_of_one_row_spread_over_write_tasks(spark, scratch_dir):
+    from meterline.sinks.tables import layout
+
+    same = spark.range(4000).repartition(8).selectExpr("7 AS k", "'x' AS v")
+    parts = layout(same, ["k"], num_partitions=8).rdd.glom().map(len).collect()
+    assert sum(parts) == 4000 and max(parts) < 4000
