@@ -205,11 +205,15 @@ def sort_desc(df: DataFrame, *columns: str, tiebreak: Sequence[str] = ()) -> Dat
     always land in one task: sorting a large table on a column with a
     handful of values would put a large share of it in each of a handful of
     tasks. ``tiebreak`` columns (for callers that accept ties in any order)
-    extend the key so equal values spread over many tasks.
+    extend the key, and the input partition of each row comes last, so even
+    exact copies of one row spread over tasks.
     """
-    return df.orderBy(
-        *[F.col(c).desc_nulls_first() for c in columns], *[F.col(c).asc_nulls_first() for c in tiebreak]
-    )
+    keys = [F.col(c).desc_nulls_first() for c in columns]
+    keys += [F.col(c).asc_nulls_first() for c in tiebreak]
+    if not tiebreak:
+        return df.orderBy(*keys)
+    tagged = df.withColumn("__split", F.spark_partition_id())
+    return tagged.orderBy(*keys, F.col("__split")).drop("__split")
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank") -> DataFrame:
