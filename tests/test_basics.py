@@ -171,3 +171,11 @@ def test_texts_of_times_ignore_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == [("2019-03-10 02:30:05.000007", "2019-03"), (None, None)]
+
+
+def test_unique_check_reports_repeated_zone_id(spark):
+    from meterline.operators.checks import unique
+
+    zones = spark.createDataFrame([(7, "A"), (7, "B"), (8, "C"), (None, "D"), (None, "E")],
+                                  "LocationID long, Zone string")
+    assert [tuple(r) for r in unique(zones, "LocationID").collect()] == [(7, 2)]

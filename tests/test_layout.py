@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -140,3 +141,13 @@ def test_copies_of_one_row_spread_over_write_tasks(spark, scratch_dir):
     same = spark.range(4000).repartition(8).selectExpr("7 AS k", "'x' AS v")
     parts = layout(same, ["k"], num_partitions=8).rdd.glom().map(len).collect()
     assert sum(parts) == 4000 and max(parts) < 4000
+
+
+def test_null_pickups_stay_and_report_as_null_partition(spark, scratch_dir):
+    rows = [(1, dt.datetime(2019, 6, 1, 8)), (2, None), (1, dt.datetime(2019, 6, 1, 9)), (2, dt.datetime(2019, 6, 2))]
+    df = spark.createDataFrame(rows, "VendorID long, tpep_pickup_datetime timestamp_ntz")
+    table = L.yellow_by_day(df, "null_days", scratch_dir)
+    assert table.count() == 4
+    stats = [tuple(r) for r in L.partition_stats(table, "null_days", "pickup_day").collect()]
+    assert stats[0] == ("null_days", "20190601", 2)
+    assert sorted(stats[1:]) == [("null_days", "20190602", 1), ("null_days", "__NULL__", 1)]
