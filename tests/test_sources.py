@@ -15,6 +15,7 @@ from meterline.sources import catalog, jdbc
 from meterline.sources.csv import read_csv, with_row_index
 
 HEADER = P.FHV_HEADER
+# A made-up FHV delivery line used throughout these tests.
 GOOD = "B00001,2019-01-01 10:00:00,2019-01-01 10:20:00,1,2,,B00001"
 
 
@@ -27,6 +28,7 @@ def _write(folder: str, name: str, lines: list[str]) -> str:
 
 
 def test_strict_read_fails_on_bad_field_even_when_unselected(spark, scratch_dir):
+    # The second line is corrupted on purpose: its pickup zone is not a number.
     path = _write(scratch_dir, "fhv_tripdata_2019-01.csv",
                   [HEADER, GOOD, "B00002,2019-01-01 10:00:00,2019-01-01 10:20:00,x,2,,B00002"])
     with pytest.raises(Exception):
@@ -74,6 +76,7 @@ def test_csv_to_parquet_refuses_other_suffixes(spark, scratch_dir):
 
 
 def test_ingest_fails_on_bad_time(spark, scratch_dir):
+    # A corrupted time, made up for the test.
     bad = GOOD.replace("2019-01-01 10:00:00", "2019-13-45 25:61:00", 1)
     path = _write(scratch_dir, "fhv_tripdata_2020-01.csv", [HEADER, GOOD, bad])
     with pytest.raises(Exception):

@@ -27,6 +27,7 @@ def _deliver(root: str, rel: str, lines: list[str], landed: dt.datetime) -> None
 def test_catch_up_loads_each_file_once(spark):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     landing, lake, checkpoint = (os.path.join(base, n) for n in ("landing", "lake", "checkpoint"))
+    # Made-up delivery lines for the test.
     row = "B00001,2019-01-01 10:00:00,2019-01-01 10:20:00,1,2,,B00001"
     _deliver(landing, "feed_000/fhv_tripdata_2019-01.csv", [HEADER, row, row, ""], dt.datetime(2019, 2, 3, 4, 5, 6))
     _deliver(landing, "feed_000/fhv_tripdata_2019-02.csv", [HEADER, row], dt.datetime(2019, 3, 3, 4, 5, 6))
