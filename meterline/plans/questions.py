@@ -174,9 +174,17 @@ ORDER BY avg_total_amount DESC NULLS FIRST
 # --- FHV: one year's files, chosen bases -----------------------------------------
 
 def fhv_year_summary(fhv: DataFrame, year: int) -> DataFrame:
-    """Trips and exact distinct bases in the year's monthly files (by file name,
-    so late rows count with their file)."""
-    rows = fhv.filter(F.col("source_file").startswith(f"fhv_tripdata_{year}-"))
+    """Trips and exact distinct bases in the year's monthly files (by file, so
+    late rows count with their file).
+
+    On the lake, whose ``source_month`` partitions are the file months, the
+    test goes on that column and only the year's partitions are read;
+    otherwise on the ``source_file`` name.
+    """
+    if "source_month" in fhv.columns:
+        rows = fhv.filter(F.col("source_month").startswith(f"{year}-"))
+    else:
+        rows = fhv.filter(F.col("source_file").startswith(f"fhv_tripdata_{year}-"))
     return rows.agg(
         F.lit(year).cast("int").alias("year"),
         F.count(F.lit(1)).alias("trips"),

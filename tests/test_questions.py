@@ -95,3 +95,17 @@ def test_aggregation_combines_before_the_shuffle(spark, small):
     plan = plan_text(Q.run_priciest_routes(spark, small))
     assert plan.count("HashAggregate") >= 2
     assert "partial_avg" in plan and "partial_count" in plan
+
+
+def test_year_summary_on_the_lake_reads_only_its_months(spark, small, scratch_dir):
+    from conftest import plan_text
+    from meterline.functions.columns import file_month
+    from meterline.sinks import lake
+
+    fhv = spark.read.parquet(f"{small}/fhv_trips.parquet")
+    monthly = fhv.withColumn("source_month", file_month("source_file"))
+    lake.publish(monthly.drop("source_file"), scratch_dir, "fhv")
+    stored = lake.read_lake(spark, scratch_dir, "fhv")
+    on_lake = Q.fhv_year_summary(stored, 2019)
+    assert on_lake.first() == Q.run_fhv_year_summary(spark, small).first()
+    assert "PartitionFilters: [isnotnull(source_month" in plan_text(on_lake)
