@@ -147,8 +147,15 @@ def base_monthly_trips(fhv: DataFrame) -> DataFrame:
     """Trips, shared rides and rows with a pickup zone per base and file month.
 
     Counted per (base, file) first; the month is parsed from each file name
-    once per group, then the few files of a month are added up.
+    once per group, then the few files of a month are added up. On the lake
+    the month is its ``source_month`` partition column.
     """
+    if "source_month" in fhv.columns:
+        return fhv.groupBy("dispatching_base_num", "source_month").agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.count_if(F.col("SR_Flag") == 1).alias("shared"),
+            F.count("PULocationID").alias("with_pickup_zone"),
+        )
     per_file = fhv.groupBy("dispatching_base_num", "source_file").agg(
         F.count(F.lit(1)).alias("trips"),
         F.count_if(F.col("SR_Flag") == 1).alias("shared"),
@@ -271,8 +278,10 @@ def approx_distinct_by_month(fhv: DataFrame, column: str = "dispatching_base_num
     sketches are shuffled; the sketches of a month's files are then unioned.
     Cost does not grow with the number of distinct values.
     """
-    per_file = fhv.groupBy("source_file").agg(F.hll_sketch_agg(column, lg_config_k).alias("sketch"))
-    per_month = per_file.groupBy(C.file_month("source_file").alias("source_month")).agg(
+    by = "source_month" if "source_month" in fhv.columns else "source_file"
+    per_file = fhv.groupBy(by).agg(F.hll_sketch_agg(column, lg_config_k).alias("sketch"))
+    month = F.col("source_month") if by == "source_month" else C.file_month("source_file")
+    per_month = per_file.groupBy(month.alias("source_month")).agg(
         F.hll_union_agg("sketch").alias("sketch")
     )
     return per_month.select(
@@ -294,7 +303,8 @@ def quantiles_by_month(trips: DataFrame, value: str = "total_amount",
     """
     q = F.percentile_approx(value, list(probabilities), accuracy)
     names = [f"p{round(p * 100)}" for p in probabilities]
-    per_month = trips.groupBy(C.file_month("source_file").alias("source_month")).agg(q.alias("q"))
+    month = F.col("source_month") if "source_month" in trips.columns else C.file_month("source_file")
+    per_month = trips.groupBy(month.alias("source_month")).agg(q.alias("q"))
     return per_month.select("source_month", *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
 
 

@@ -55,3 +55,17 @@ def test_quantiles_within_rank_error(spark, request, which):
             hi = vals[min(n - 1, int((q + 0.01) * n))]
             value = getattr(got[month], name)
             assert lo <= value <= hi and value in vals, (month, name, value, lo, hi)
+
+
+def test_month_reports_read_the_lake_the_same(spark, small, scratch_dir):
+    from meterline.functions.columns import file_month
+    from meterline.sinks import lake
+
+    fhv = spark.read.parquet(f"{small}/fhv_trips.parquet")
+    lake.publish(fhv.withColumn("source_month", file_month("source_file")).drop("source_file"),
+                 scratch_dir, "fhv")
+    stored = lake.read_lake(spark, scratch_dir, "fhv")
+    assert sorted(map(tuple, P.base_monthly_trips(stored).collect()), key=str) == sorted(
+        map(tuple, P.base_monthly_trips(fhv).collect()), key=str)
+    assert sorted(map(tuple, P.approx_distinct_by_month(stored).collect())) == sorted(
+        map(tuple, P.approx_distinct_by_month(fhv).collect()))
