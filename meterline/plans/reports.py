@@ -267,6 +267,29 @@ FROM fact GROUP BY 1, 2, 3
 """
 
 
+def borough_hourly_demand(fact: DataFrame) -> DataFrame:
+    """Trips and mean total per service, pickup borough and hour of day (0-23).
+
+    NULL pickups form their own hour. One aggregation over the fact; the
+    hour is a field of the wall-clock time.
+    """
+    return fact.groupBy(
+        "service_type", "pickup_borough", F.hour("pickup_datetime").alias("pickup_hour")
+    ).agg(F.count(F.lit(1)).alias("trips"), F.avg("total_amount").alias("avg_total_amount"))
+
+
+def run_borough_hourly_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return borough_hourly_demand(fact_trip_rows(spark, folder))
+
+
+BOROUGH_HOURLY_DEMAND_SQL = f"""
+WITH fact AS ({FACT_TRIPS_SQL})
+SELECT service_type, pickup_borough, CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour,
+       count(*) AS trips, avg(total_amount) AS avg_total_amount
+FROM fact GROUP BY 1, 2, 3
+"""
+
+
 # --- cheap estimates at scale ------------------------------------------------------------------
 
 def approx_distinct_by_month(fhv: DataFrame, column: str = "dispatching_base_num",

@@ -16,6 +16,7 @@ CASES = [
     (P.run_borough_flow_matrix, P.BOROUGH_FLOW_MATRIX_SQL),
     (P.run_null_profile, P.NULL_PROFILE_SQL),
     (P.run_zone_trip_share, P.ZONE_TRIP_SHARE_SQL),
+    (P.run_borough_hourly_demand, P.BOROUGH_HOURLY_DEMAND_SQL),
 ]
 
 
