@@ -9,11 +9,13 @@ and survives restarts.
 
 Each batch's updates are written to a folder named by the batch id
 (replaced if the batch is re-run), and the current answer is the latest
-update of every group.
+update of every group. :func:`compact_counts` folds the updates so far into
+a snapshot, so reads do not grow with the number of batches.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,9 +41,14 @@ def stream_hourly_pickups(
     out: str,
     checkpoint: str,
     max_files_per_trigger: int = 1,
+    compact_every: int = 50,
 ) -> DataFrame:
     """Process the Parquet trip files present in ``source`` (oldest first),
-    keep running hourly counts, and return the current answer."""
+    keep running hourly counts, and return the current answer.
+
+    After a run that leaves ``compact_every`` or more update batches since
+    the last snapshot, the updates are folded into a new snapshot.
+    """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     trips = (
         spark.readStream.schema(schema)
@@ -60,12 +67,80 @@ def stream_hourly_pickups(
         .start()
     )
     query.awaitTermination()
+    progress = query.lastProgress
+    last_batch = progress["batchId"] if progress else None
+    if last_batch is not None and last_batch - _latest_snapshot(spark, out)[0] >= compact_every:
+        compact_counts(spark, out)
     return current_counts(spark, out)
 
 
-def current_counts(spark: SparkSession, out: str, zone: str = "PULocationID") -> DataFrame:
-    """The latest running total of every (zone, hour) group."""
-    updates = spark.read.parquet(out)
+SNAPSHOTS = "_snapshots"
+_EMPTY = "PULocationID bigint, hour_start timestamp_ntz, trips bigint"
+
+
+def _read_or_none(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+    try:
+        reader = spark.read.format(fmt)
+        if fmt == "binaryFile":
+            reader = reader.option("pathGlobFilter", "*.parquet")
+        return reader.load(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
+def _latest_snapshot(spark: SparkSession, out: str) -> tuple[int, DataFrame | None]:
+    listing = _read_or_none(spark, f"{out.rstrip('/')}/{SNAPSHOTS}", "binaryFile")
+    if listing is None:
+        return -1, None
+    upto = listing.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return -1, None
+    return int(upto), spark.read.parquet(f"{out.rstrip('/')}/{SNAPSHOTS}/upto={upto}")
+
+
+def _winning_updates(spark: SparkSession, out: str, zone: str) -> DataFrame | None:
+    updates = _read_or_none(spark, out)
+    upto, snapshot = _latest_snapshot(spark, out)
+    if updates is not None and snapshot is not None:
+        updates = updates.filter(F.col("batch_id") > upto).unionByName(snapshot)
+    elif updates is None:
+        updates = snapshot
+    if updates is None:
+        return None
     return updates.groupBy(zone, "hour_start").agg(
-        F.max_by("trips", "batch_id").cast("long").alias("trips")
+        F.max_by("trips", "batch_id").cast("long").alias("trips"),
+        F.max("batch_id").alias("batch_id"),
     )
+
+
+def current_counts(spark: SparkSession, out: str, zone: str = "PULocationID") -> DataFrame:
+    """The latest running total of every (zone, hour) group.
+
+    Reads the latest snapshot (see :func:`compact_counts`) and only the
+    update folders written after it; update folders are pruned by their
+    batch id.
+    """
+    latest = _winning_updates(spark, out, zone)
+    if latest is None:
+        return spark.createDataFrame([], _EMPTY)
+    return latest.select(zone, "hour_start", "trips")
+
+
+def compact_counts(spark: SparkSession, out: str, zone: str = "PULocationID") -> int:
+    """Write the current totals as a snapshot covering every batch so far.
+
+    Later reads start from it instead of every update folder. The snapshot
+    goes to a new folder named by the last batch it covers; nothing is
+    deleted. Returns that batch id (-1 when there is nothing yet).
+    """
+    latest = _winning_updates(spark, out, zone)
+    if latest is None:
+        return -1
+    upto = latest.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return -1
+    if _latest_snapshot(spark, out)[0] < upto:
+        latest.write.mode("errorifexists").parquet(f"{out.rstrip('/')}/{SNAPSHOTS}/upto={upto}")
+    return int(upto)

@@ -75,7 +75,27 @@ def test_hourly_stream_updates_earlier_hours(spark):
     for i, wave in enumerate(waves):
         trips(wave).coalesce(1).write.parquet(os.path.join(source, f"wave={i}"))
         seen += wave
-        got = stream_hourly_pickups(spark, source + "/*", schema, out, checkpoint)
+        got = stream_hourly_pickups(spark, source + "/*", schema, out, checkpoint, compact_every=1)
     expected = hourly_counts(trips(seen))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
     assert {(r.PULocationID, r.hour_start): r.trips for r in got.collect()}[(1, dt.datetime(2019, 1, 1, 10))] == 3
+
+
+def test_compaction_keeps_the_answer(spark):
+    from meterline.streaming.hourly import compact_counts, current_counts
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = os.path.join(base, "out")
+    assert current_counts(spark, out).count() == 0 and compact_counts(spark, out) == -1
+    t = dt.datetime(2019, 1, 1, 10)
+    schema = "PULocationID long, hour_start timestamp_ntz, trips long"
+    spark.createDataFrame([(1, t, 2), (2, t, 1)], schema).write.parquet(f"{out}/batch_id=0")
+    spark.createDataFrame([(1, t, 5)], schema).write.parquet(f"{out}/batch_id=1")
+    before = sorted(map(tuple, current_counts(spark, out).collect()), key=str)
+    assert compact_counts(spark, out) == 1
+    spark.createDataFrame([(2, t, 4)], schema).write.parquet(f"{out}/batch_id=2")
+    after = sorted(map(tuple, current_counts(spark, out).collect()), key=str)
+    assert before == [(1, t, 5), (2, t, 1)]
+    assert after == [(1, t, 5), (2, t, 4)]
+    assert compact_counts(spark, out) == 2
+    assert sorted(map(tuple, current_counts(spark, out).collect()), key=str) == after
