@@ -15,15 +15,14 @@ from __future__ import annotations
 import re
 from urllib.parse import urlparse
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions import columns as C
 from meterline.operators.relational import bounded_broadcast
 from meterline.plans.loads import read_lines
+from meterline.streaming.batches import BATCH, latest_snapshot, read_batches, should_compact, write_snapshot
 
-BATCH = "batch_id"
 # Columns of a file listing (the contents column is never read).
 LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -33,18 +32,16 @@ def _relative(path_col: str, root: str):
     return F.regexp_extract(path_col, re.escape(prefix) + "(.*)$", 1)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+def _manifest_root(lake_root: str, dataset: str) -> str:
+    return f"{lake_root.rstrip('/')}/_manifest/{dataset}"
 
 
 def read_manifest(spark: SparkSession, lake_root: str, dataset: str) -> DataFrame | None:
-    """Files loaded so far: ``file_path, landed_at, source_month, n_rows, batch_id``."""
-    return _read_or_none(spark, f"{lake_root.rstrip('/')}/_manifest/{dataset}")
+    """Files loaded so far: ``file_path, landed_at, source_month, n_rows, batch_id``.
+
+    Read from the latest manifest snapshot and the batch folders after it.
+    """
+    return read_batches(spark, _manifest_root(lake_root, dataset))
 
 
 def _load_batch(spark: SparkSession, files: DataFrame, batch_id: int, landing: str,
@@ -97,6 +94,7 @@ def catch_up(
     checkpoint: str,
     dataset: str = "fhv",
     max_files_per_trigger: int = 3,
+    compact_every: int = 50,
 ) -> DataFrame:
     """Load every landed ``<dataset>_tripdata_*.csv`` not loaded before, then stop.
 
@@ -104,6 +102,8 @@ def catch_up(
     run); call it again later to pick up new deliveries. Returns the
     manifest: one row per loaded file with the time it landed (its
     modification time), its file month and its number of data lines.
+    Once ``compact_every`` batches have accumulated since the last manifest
+    snapshot, the manifest is folded into a new one.
     """
     files = (
         spark.readStream.format("binaryFile")
@@ -123,6 +123,13 @@ def catch_up(
         .start()
     )
     query.awaitTermination()
+    progress = query.lastProgress
+    root = _manifest_root(lake_root, dataset)
+    if should_compact(spark, root, progress["batchId"] if progress else None, compact_every):
+        current = read_manifest(spark, lake_root, dataset)
+        upto = current.agg(F.max(BATCH)).first()[0]
+        if upto is not None and latest_snapshot(spark, root)[0] < upto:
+            write_snapshot(current, root, upto)
     manifest = read_manifest(spark, lake_root, dataset)
     if manifest is None:
         return spark.createDataFrame(

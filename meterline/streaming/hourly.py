@@ -15,12 +15,12 @@ a snapshot, so reads do not grow with the number of batches.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline.functions import columns as C
+from meterline.streaming.batches import latest_snapshot, read_batches, should_compact, write_snapshot
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -68,45 +68,16 @@ def stream_hourly_pickups(
     )
     query.awaitTermination()
     progress = query.lastProgress
-    last_batch = progress["batchId"] if progress else None
-    if last_batch is not None and last_batch - _latest_snapshot(spark, out)[0] >= compact_every:
+    if should_compact(spark, out, progress["batchId"] if progress else None, compact_every):
         compact_counts(spark, out)
     return current_counts(spark, out)
 
 
-SNAPSHOTS = "_snapshots"
 _EMPTY = "PULocationID bigint, hour_start timestamp_ntz, trips bigint"
 
 
-def _read_or_none(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
-    try:
-        reader = spark.read.format(fmt)
-        if fmt == "binaryFile":
-            reader = reader.option("pathGlobFilter", "*.parquet")
-        return reader.load(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-
-
-def _latest_snapshot(spark: SparkSession, out: str) -> tuple[int, DataFrame | None]:
-    listing = _read_or_none(spark, f"{out.rstrip('/')}/{SNAPSHOTS}", "binaryFile")
-    if listing is None:
-        return -1, None
-    upto = listing.agg(F.max("upto")).first()[0]
-    if upto is None:
-        return -1, None
-    return int(upto), spark.read.parquet(f"{out.rstrip('/')}/{SNAPSHOTS}/upto={upto}")
-
-
 def _winning_updates(spark: SparkSession, out: str, zone: str) -> DataFrame | None:
-    updates = _read_or_none(spark, out)
-    upto, snapshot = _latest_snapshot(spark, out)
-    if updates is not None and snapshot is not None:
-        updates = updates.filter(F.col("batch_id") > upto).unionByName(snapshot)
-    elif updates is None:
-        updates = snapshot
+    updates = read_batches(spark, out)
     if updates is None:
         return None
     return updates.groupBy(zone, "hour_start").agg(
@@ -119,8 +90,7 @@ def current_counts(spark: SparkSession, out: str, zone: str = "PULocationID") ->
     """The latest running total of every (zone, hour) group.
 
     Reads the latest snapshot (see :func:`compact_counts`) and only the
-    update folders written after it; update folders are pruned by their
-    batch id.
+    update folders written after it.
     """
     latest = _winning_updates(spark, out, zone)
     if latest is None:
@@ -131,9 +101,7 @@ def current_counts(spark: SparkSession, out: str, zone: str = "PULocationID") ->
 def compact_counts(spark: SparkSession, out: str, zone: str = "PULocationID") -> int:
     """Write the current totals as a snapshot covering every batch so far.
 
-    Later reads start from it instead of every update folder. The snapshot
-    goes to a new folder named by the last batch it covers; nothing is
-    deleted. Returns that batch id (-1 when there is nothing yet).
+    Returns the last batch id it covers (-1 when there is nothing yet).
     """
     latest = _winning_updates(spark, out, zone)
     if latest is None:
@@ -141,6 +109,6 @@ def compact_counts(spark: SparkSession, out: str, zone: str = "PULocationID") ->
     upto = latest.agg(F.max("batch_id")).first()[0]
     if upto is None:
         return -1
-    if _latest_snapshot(spark, out)[0] < upto:
-        latest.write.mode("errorifexists").parquet(f"{out.rstrip('/')}/{SNAPSHOTS}/upto={upto}")
+    if latest_snapshot(spark, out)[0] < upto:
+        write_snapshot(latest, out, upto)
     return int(upto)

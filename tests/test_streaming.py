@@ -37,7 +37,8 @@ def test_catch_up_loads_each_file_once(spark):
     # A later delivery under the same name (different content) and a new month.
     _deliver(landing, "feed_000/fhv_tripdata_2019-01.csv", [HEADER, row], dt.datetime(2019, 4, 1))
     _deliver(landing, "feed_000/fhv_tripdata_2019-03.csv", [HEADER, row, row, row], dt.datetime(2019, 4, 2))
-    catch_up(spark, landing, lake, checkpoint)
+    catch_up(spark, landing, lake, checkpoint, compact_every=1)
+    assert os.path.isdir(os.path.join(lake, "_manifest", "fhv", "_snapshots"))
     final = {r.file_path: r for r in catch_up(spark, landing, lake, checkpoint).collect()}
     assert {k: v.n_rows for k, v in final.items()} == {
         "feed_000/fhv_tripdata_2019-01.csv": 2, "feed_000/fhv_tripdata_2019-02.csv": 1,
