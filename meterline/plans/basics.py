@@ -28,6 +28,7 @@ TRIP_SLICE = ["VendorID", "tpep_pickup_datetime", "PULocationID", "DOLocationID"
 def run_filter_timestamp_between(
     spark: SparkSession, folder: str, lo: str = "2019-06-15 00:00:00", hi: str = "2019-06-15 23:59:59"
 ) -> DataFrame:
+    """Yellow trips picked up within a closed time range given to the second."""
     trips = tables.trips(spark, folder, "yellow").select(*TRIP_SLICE)
     return R.between_times(trips, "tpep_pickup_datetime", lo, hi)
 
@@ -43,6 +44,7 @@ WHERE tpep_pickup_datetime BETWEEN TIMESTAMP '2019-06-15 00:00:00'
 def run_filter_date_between(
     spark: SparkSession, folder: str, first: str = "2019-06-01", last: str = "2019-06-30"
 ) -> DataFrame:
+    """Yellow trips whose pickup day lies in a closed range of days."""
     trips = tables.trips(spark, folder, "yellow").select(*TRIP_SLICE)
     return R.between_days(trips, "tpep_pickup_datetime", first, last)
 
@@ -58,6 +60,7 @@ def run_filter_equals_and(
     spark: SparkSession, folder: str, vendor: int = 1, first: str = "2019-06-01",
     last: str = "2020-12-31",
 ) -> DataFrame:
+    """One vendor's yellow trips within a pickup day range."""
     trips = tables.trips(spark, folder, "yellow").select(*TRIP_SLICE)
     cond = R.day_range_condition("tpep_pickup_datetime", first, last) & (
         F.col("VendorID") == F.lit(vendor)
@@ -76,6 +79,7 @@ WHERE CAST(tpep_pickup_datetime AS DATE) BETWEEN DATE '2019-06-01' AND DATE '202
 def run_filter_in_list(
     spark: SparkSession, folder: str, bases: Sequence[str] = HOT_BASES
 ) -> DataFrame:
+    """FHV trips of the listed dispatch bases, matched exactly."""
     fhv = tables.trips(spark, folder, "fhv").select(
         "dispatching_base_num", "pickup_datetime", "PULocationID", "source_file"
     )
@@ -95,6 +99,7 @@ def known_zones(zones: DataFrame) -> DataFrame:
 
 
 def run_filter_not_equal(spark: SparkSession, folder: str) -> DataFrame:
+    """Zones with a real borough (not NULL and not Unknown)."""
     return known_zones(tables.zones(spark, folder)).select("LocationID", "Borough", "Zone")
 
 
@@ -104,6 +109,7 @@ SELECT LocationID, Borough, Zone FROM taxi_zones WHERE Borough <> 'Unknown'
 
 
 def run_filter_like_contains(spark: SparkSession, folder: str, text: str = CENTRAL_PARK) -> DataFrame:
+    """Zones whose name contains a text, in any letter case."""
     zones = tables.zones(spark, folder)
     return zones.filter(R.name_contains("Zone", text)).select("LocationID", "Zone")
 
@@ -116,6 +122,7 @@ SELECT LocationID, Zone FROM taxi_zones WHERE contains(lower(Zone), 'central par
 # --- joins --------------------------------------------------------------------
 
 def run_join_inner_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Yellow trips with the borough and zone of their drop-off; unmatched drop-offs drop out."""
     trips = tables.trips(spark, folder, "yellow").select(
         "VendorID", "tpep_pickup_datetime", "PULocationID", "DOLocationID", "total_amount"
     )
@@ -131,6 +138,7 @@ FROM yellow_trips t JOIN taxi_zones z ON t.DOLocationID = z.LocationID
 
 
 def run_join_semi_in_subquery(spark: SparkSession, folder: str, text: str = CENTRAL_PARK) -> DataFrame:
+    """Yellow trips picked up in zones whose name contains a text, each trip once."""
     trips = tables.trips(spark, folder, "yellow").select(
         "VendorID", "tpep_pickup_datetime", "PULocationID", "DOLocationID", "total_amount"
     )
@@ -149,6 +157,7 @@ ZONE_ATTRS = {"borough": "Borough", "zone": "Zone"}
 
 
 def run_join_role_playing(spark: SparkSession, folder: str) -> DataFrame:
+    """FHV trips with borough and zone at both ends, from one lookup joined twice."""
     fhv = tables.trips(spark, folder, "fhv").select(
         "dispatching_base_num", "pickup_datetime",
         F.col("PULocationID").alias("pickup_locationid"),
@@ -175,6 +184,7 @@ JOIN taxi_zones d ON f.DOLocationID = d.LocationID
 
 
 def run_join_anti_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    """FHV trips whose pickup zone id is missing from the lookup."""
     fhv = tables.trips(spark, folder, "fhv").select(
         "dispatching_base_num", "pickup_datetime", "PULocationID", "source_file"
     )
@@ -194,6 +204,7 @@ WHERE PULocationID IS NOT NULL
 def run_agg_count(
     spark: SparkSession, folder: str, first: str = "2019-01-01", last: str = "2019-03-31"
 ) -> DataFrame:
+    """Number of FHV trips picked up in a day range (0 when none)."""
     fhv = tables.trips(spark, folder, "fhv")
     return R.count_rows(R.between_days(fhv, "pickup_datetime", first, last), "trips")
 
@@ -205,6 +216,7 @@ WHERE CAST(pickup_datetime AS DATE) BETWEEN DATE '2019-01-01' AND DATE '2019-03-
 
 
 def run_agg_count_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact number of distinct FHV dispatch bases."""
     return R.count_distinct(tables.trips(spark, folder, "fhv"), "dispatching_base_num", "bases")
 
 
@@ -216,6 +228,7 @@ SELECT count(DISTINCT dispatching_base_num) AS bases FROM fhv_trips
 def run_distinct_values(
     spark: SparkSession, folder: str, first: str = "2019-06-01", last: str = "2019-06-30"
 ) -> DataFrame:
+    """Vendors with a yellow pickup in a day range, NULL included."""
     trips = tables.trips(spark, folder, "yellow")
     return R.distinct_values(R.between_days(trips, "tpep_pickup_datetime", first, last), "VendorID")
 
@@ -227,6 +240,7 @@ WHERE CAST(tpep_pickup_datetime AS DATE) BETWEEN DATE '2019-06-01' AND DATE '201
 
 
 def run_agg_max_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Largest yellow tip of every pickup day."""
     trips = tables.trips(spark, folder, "yellow").filter(F.col("tpep_pickup_datetime").isNotNull())
     return R.daily_max(trips, "tpep_pickup_datetime", "tip_amount")
 
@@ -238,6 +252,7 @@ FROM yellow_trips WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1
 
 
 def run_agg_count_by_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """FHV trips per pickup and drop-off zone pair, NULL ids included."""
     return R.count_by(tables.trips(spark, folder, "fhv"), ["PULocationID", "DOLocationID"], "trips")
 
 
@@ -247,6 +262,7 @@ SELECT PULocationID, DOLocationID, count(*) AS trips FROM fhv_trips GROUP BY 1,
 
 
 def run_agg_count_avg(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and mean total of every green route."""
     return routes(tables.trips(spark, folder, "green"))
 
 
@@ -259,6 +275,7 @@ FROM green_trips GROUP BY 1, 2
 # --- order and limits -------------------------------------------------------------
 
 def run_sort_desc(spark: SparkSession, folder: str) -> DataFrame:
+    """All green trips, most passengers first (NULL counts first)."""
     green = tables.trips(spark, folder, "green").select(
         "VendorID", "lpep_pickup_datetime", "passenger_count", "total_amount"
     )
@@ -273,6 +290,7 @@ FROM green_trips ORDER BY passenger_count DESC NULLS FIRST
 
 
 def run_sort_by_aggregate(spark: SparkSession, folder: str) -> DataFrame:
+    """FHV trips per dispatch base, busiest base first."""
     per_base = R.count_by(tables.trips(spark, folder, "fhv"), ["dispatching_base_num"], "trips")
     return per_base.orderBy(F.col("trips").desc())
 
@@ -293,6 +311,7 @@ def dearest_routes(trips: DataFrame, k: int) -> DataFrame:
 
 
 def run_top_k(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k dearest yellow routes with a total order and their rank."""
     return dearest_routes(tables.trips(spark, folder, "yellow"), k)
 
 
@@ -310,6 +329,7 @@ WHERE rank <= 10
 
 
 def run_limit_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """Any n FHV trips, for a first look."""
     return R.preview(tables.trips(spark, folder, "fhv"), n)
 
 
@@ -331,6 +351,7 @@ def stack_services(green: DataFrame, yellow: DataFrame) -> DataFrame:
 
 
 def run_union_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Green and yellow trips stacked on shared columns, tagged by service."""
     return stack_services(tables.trips(spark, folder, "green"), tables.trips(spark, folder, "yellow"))
 
 
@@ -357,6 +378,7 @@ def lineage_labels(trips: DataFrame, pickup: str) -> DataFrame:
 
 
 def run_month_label(spark: SparkSession, folder: str) -> DataFrame:
+    """File month, pickup month and lake object name of every yellow trip."""
     return lineage_labels(tables.trips(spark, folder, "yellow"), "tpep_pickup_datetime")
 
 
@@ -376,6 +398,7 @@ def payment_labels(trips: DataFrame, mapping: Mapping[int, str] = C.PAYMENT_TYPE
 
 
 def run_payment_type_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Every yellow payment code with its description."""
     return payment_labels(tables.trips(spark, folder, "yellow"))
 
 
@@ -389,6 +412,7 @@ FROM (SELECT DISTINCT payment_type FROM yellow_trips)
 
 
 def run_trip_surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The trip id of every yellow trip, from vendor and pickup time."""
     trips = tables.trips(spark, folder, "yellow")
     return trips.select(
         "VendorID", "tpep_pickup_datetime",
@@ -427,6 +451,7 @@ def zone_ids_of_lines(
 
 
 def run_cast_integer(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickup zone ids of delivered FHV lines turned into integers."""
     return zone_ids_of_lines(tables.landing_lines(spark, folder))
 
 
@@ -465,6 +490,7 @@ def tag(df: DataFrame, name: str, value) -> DataFrame:
 
 
 def run_tag_literal(spark: SparkSession, folder: str) -> DataFrame:
+    """Green trips with every column and the constant service type."""
     return tag(tables.trips(spark, folder, "green"), "service_type", "Green")
 
 
@@ -489,6 +515,7 @@ def borough_trips_sql(spark: SparkSession, green: DataFrame, yellow: DataFrame,
 
 
 def run_cte_chain(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per service and known pickup borough, written in SQL."""
     return borough_trips_sql(
         spark, tables.trips(spark, folder, "green"), tables.trips(spark, folder, "yellow"),
         tables.zones(spark, folder),
@@ -507,6 +534,7 @@ GROUP BY t.service_type, k.Borough
 
 
 def run_date_of_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    """Each yellow pickup time with its calendar day."""
     trips = tables.trips(spark, folder, "yellow")
     return trips.select("tpep_pickup_datetime", C.day_of("tpep_pickup_datetime").alias("pickup_day"))
 
@@ -538,6 +566,7 @@ def pickup_times_of_lines(
 
 
 def run_cast_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickup times of delivered FHV lines cast from text."""
     return pickup_times_of_lines(tables.landing_lines(spark, folder))
 
 
@@ -557,6 +586,7 @@ FROM r
 
 
 def run_string_lower(spark: SparkSession, folder: str) -> DataFrame:
+    """Zone names lower-cased for case-insensitive matching."""
     zones = tables.zones(spark, folder)
     return zones.select("LocationID", "Zone", F.lower("Zone").alias("zone_lower"))
 

@@ -53,6 +53,7 @@ def fhv_by_day(fhv: DataFrame, name: str, root: str, cluster_by: Sequence[str] =
 
 
 def run_ctas_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """FHV trips as a table partitioned by pickup day."""
     return fhv_by_day(tables.trips(spark, folder, "fhv"), "fhv_trips_by_day", _root(spark))
 
 
@@ -66,6 +67,7 @@ def yellow_by_day(yellow: DataFrame, name: str, root: str, cluster_by: Sequence[
 
 
 def run_ctas_partitioned_clustered(spark: SparkSession, folder: str) -> DataFrame:
+    """Yellow trips partitioned by pickup day and ordered by vendor within each day."""
     yellow = tables.trips(spark, folder, "yellow").select(*TRIP_SLICE)
     return yellow_by_day(yellow, "yellow_trips_clustered", _root(spark), cluster_by=["VendorID"])
 
@@ -124,6 +126,7 @@ def partition_stats(table: DataFrame, name: str, day_column: str) -> DataFrame:
 
 
 def run_partition_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Build yellow trips partitioned by pickup day and report rows per partition."""
     name = "yellow_trips_partitioned"
     table = yellow_by_day(tables.trips(spark, folder, "yellow"), name, _root(spark))
     return partition_stats(table, name, "pickup_day")
@@ -236,6 +239,8 @@ def run_layout_scan_report(
     spark: SparkSession, folder: str, vendor: int = 1, first: str = "2019-06-01",
     last: str = "2020-12-31",
 ) -> DataFrame:
+    """Write plain, day-partitioned and clustered copies of yellow trips and
+    report what one vendor-and-days query reads on each."""
     root = _root(spark)
     yellow = tables.trips(spark, folder, "yellow")
     plain = write_table(yellow, "yellow_trips_plain", root, row_group_bytes=SMALL_ROW_GROUP_BYTES)

@@ -68,6 +68,7 @@ WHERE CAST(pickup_datetime AS DATE) BETWEEN DATE '2019-01-01' AND DATE '2019-12-
 
 def run_stg_fhv_trips(spark: SparkSession, folder: str, year: int = 2019,
                       is_test_run: bool = False) -> DataFrame:
+    """The FHV staging model for a year, kept as a view (full run by default here)."""
     staged = stage_fhv(tables.trips(spark, folder, "fhv"), year, is_test_run)
     return materialize(staged, "stg_fhv_trips", "view")
 
@@ -103,6 +104,7 @@ DIM_ZONES_DOCS = {
 
 
 def run_dim_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """The zone dimension, stored as a table."""
     return materialize(dim_zones(tables.zones(spark, folder)), "dim_zones", "table",
                        root=f"{work_dir(spark)}/models")
 
@@ -174,6 +176,7 @@ STG_METERED_TRIPS_SQL = _staged_metered_sql("yellow_trips", "tpep", green=False)
 
 
 def run_stg_metered_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Yellow trips in the staged metered form."""
     return stage_metered(tables.trips(spark, folder, "yellow"), "yellow")
 
 
@@ -238,6 +241,7 @@ def fact_trip_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_fact_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The green and yellow trip fact, stored as a table."""
     return materialize(fact_trip_rows(spark, folder), "fact_trips", "table",
                        root=f"{work_dir(spark)}/models")
 
@@ -267,6 +271,7 @@ JOIN z d ON s.dropoff_locationid = d.LocationID
 
 
 def run_fact_fhv_trips(spark: SparkSession, folder: str, year: int = 2019) -> DataFrame:
+    """The FHV trip fact for a year, stored as a table."""
     staged = stage_fhv(tables.trips(spark, folder, "fhv"), year, is_test_run=False)
     return materialize(fact_fhv(staged, tables.zones(spark, folder)), "fact_fhv_trips", "table",
                        root=f"{work_dir(spark)}/models")
@@ -297,6 +302,7 @@ def _staged_full(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_check_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged FHV trips whose pickup zone id is missing from the lookup."""
     return relationships(_staged_full(spark, folder), "pickup_locationid",
                          tables.zones(spark, folder), "LocationID").select(*STAGED_FHV_COLUMNS)
 
@@ -309,6 +315,7 @@ WHERE pickup_locationid IS NOT NULL
 
 
 def run_check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Dispatch bases that occur more than once among staged FHV trips."""
     return unique(_staged_full(spark, folder), "dispatching_base_num")
 
 
@@ -321,6 +328,7 @@ GROUP BY 1 HAVING count(*) > 1
 
 
 def run_check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged FHV trips without a dispatch base."""
     return not_null(_staged_full(spark, folder), "dispatching_base_num")
 
 
@@ -330,6 +338,7 @@ SELECT * FROM (""" + STG_FHV_TRIPS_SQL + """) s WHERE dispatching_base_num IS NU
 
 
 def run_check_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The graded report of the FHV staging model's four checks."""
     return run_checks(_staged_full(spark, folder), "stg_fhv_trips",
                       staged_fhv_checks(tables.zones(spark, folder)))
 
@@ -435,6 +444,7 @@ def build(
 
 
 def run_build_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Build every model in order (full run) and return the relationship checks."""
     return build(
         spark,
         tables.zones(spark, folder),

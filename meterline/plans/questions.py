@@ -40,6 +40,7 @@ def trips_on_day(trips: DataFrame, day: str) -> DataFrame:
 
 
 def run_trips_on_day(spark: SparkSession, folder: str, day: str = "2019-06-15") -> DataFrame:
+    """One day's yellow trips, most passengers first."""
     return trips_on_day(tables.trips(spark, folder, "yellow"), day)
 
 
@@ -65,6 +66,7 @@ def largest_tip_by_day(trips: DataFrame, first: str, last: str) -> DataFrame:
 def run_largest_tip_by_day(
     spark: SparkSession, folder: str, first: str = "2019-01-01", last: str = "2019-01-31"
 ) -> DataFrame:
+    """Largest yellow tip on each day of a month, highest first."""
     return largest_tip_by_day(tables.trips(spark, folder, "yellow"), first, last)
 
 
@@ -94,6 +96,7 @@ def top_destinations(trips: DataFrame, zones: DataFrame, text: str, day: str) ->
 def run_top_destinations(
     spark: SparkSession, folder: str, text: str = CENTRAL_PARK, day: str = "2019-01-14"
 ) -> DataFrame:
+    """Destinations of one day's pickups in zones named like a text, most trips first."""
     return top_destinations(
         tables.trips(spark, folder, "yellow"), tables.zones(spark, folder), text, day
     )
@@ -125,6 +128,7 @@ def priciest_routes(trips: DataFrame) -> DataFrame:
 
 
 def run_priciest_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every yellow route by mean total, dearest first."""
     return priciest_routes(tables.trips(spark, folder, "yellow"))
 
 
@@ -153,6 +157,7 @@ def name_routes(routes_df: DataFrame, zones: DataFrame, unknown: str = "Unknown"
 
 
 def run_priciest_routes_named(spark: SparkSession, folder: str) -> DataFrame:
+    """The priciest routes labelled with pickup and drop-off zone names."""
     return name_routes(routes(tables.trips(spark, folder, "yellow")), tables.zones(spark, folder))
 
 
@@ -193,6 +198,7 @@ def fhv_year_summary(fhv: DataFrame, year: int) -> DataFrame:
 
 
 def run_fhv_year_summary(spark: SparkSession, folder: str, year: int = 2019) -> DataFrame:
+    """FHV trips and distinct bases in one year's monthly files."""
     return fhv_year_summary(tables.trips(spark, folder, "fhv"), year)
 
 
@@ -216,6 +222,7 @@ def run_fhv_trips_for_bases(
     spark: SparkSession, folder: str, first: str = "2019-01-01", last: str = "2019-03-31",
     bases: Sequence[str] = HOT_BASES,
 ) -> DataFrame:
+    """FHV trips of chosen bases in a pickup day range."""
     return trips_for_bases(tables.trips(spark, folder, "fhv"), first, last, bases)
 
 
@@ -237,6 +244,7 @@ def active_vendors(trips: DataFrame, first: str, last: str, day_column: str | No
 def run_vendors_in_period(
     spark: SparkSession, folder: str, first: str = "2019-06-01", last: str = "2019-06-30"
 ) -> DataFrame:
+    """Vendors active in a pickup day range."""
     return active_vendors(tables.trips(spark, folder, "yellow"), first, last)
 
 
@@ -258,6 +266,7 @@ def run_vendor_trip_count(
     spark: SparkSession, folder: str, vendor: int = 1, first: str = "2019-06-01",
     last: str = "2020-12-31",
 ) -> DataFrame:
+    """One vendor's yellow trips in a pickup day range."""
     return vendor_trips(tables.trips(spark, folder, "yellow"), vendor, first, last)
 
 
@@ -276,4 +285,5 @@ def station_preview(stations: DataFrame, n: int = 100) -> DataFrame:
 
 
 def run_table_preview(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
+    """Id and name of up to n bike stations."""
     return station_preview(tables.stations(spark, folder), n)

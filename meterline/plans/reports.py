@@ -59,6 +59,7 @@ def late_rows_by_file(pickups: DataFrame) -> DataFrame:
 
 
 def run_late_rows_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows picked up before or after their file's month, per delivered file and service."""
     labels = {"yellow": "yellow", "green": "green", "fhv": "fhv"}
     return late_rows_by_file(_pickups(spark, folder, labels))
 
@@ -89,6 +90,7 @@ def monthly_volume(pickups: DataFrame) -> DataFrame:
 
 
 def run_monthly_trip_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per service and pickup month."""
     labels = {"yellow": "Yellow", "green": "Green", "fhv": "FHV"}
     return monthly_volume(_pickups(spark, folder, labels))
 
@@ -121,6 +123,7 @@ def zone_shares(pickups: DataFrame) -> DataFrame:
 
 
 def run_zone_trip_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pickup zone's trips and share per service and month."""
     out = None
     for service, label in (("yellow", "Yellow"), ("green", "Green"), ("fhv", "FHV")):
         part = tables.trips(spark, folder, service).select(
@@ -167,6 +170,7 @@ def base_monthly_trips(fhv: DataFrame) -> DataFrame:
 
 
 def run_base_monthly_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """FHV trips, shared rides and rows with a pickup zone per base and file month."""
     return base_monthly_trips(tables.trips(spark, folder, "fhv"))
 
 
@@ -197,6 +201,7 @@ def duplicate_profile(df: DataFrame, service: str) -> DataFrame:
 
 
 def run_exact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact repeated rows per service and source file."""
     out = None
     for service in ("yellow", "green", "fhv"):
         part = duplicate_profile(tables.trips(spark, folder, service), service)
@@ -235,6 +240,7 @@ def revenue_by_zone_month(fact: DataFrame) -> DataFrame:
 
 
 def run_revenue_by_zone_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and money per service, pickup zone and month, from the trip fact."""
     return revenue_by_zone_month(fact_trip_rows(spark, folder))
 
 
@@ -256,6 +262,7 @@ def borough_flows(fact: DataFrame) -> DataFrame:
 
 
 def run_borough_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and mean total between boroughs per service, from the trip fact."""
     return borough_flows(fact_trip_rows(spark, folder))
 
 
@@ -279,6 +286,7 @@ def borough_hourly_demand(fact: DataFrame) -> DataFrame:
 
 
 def run_borough_hourly_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and mean total per service, pickup borough and hour of day."""
     return borough_hourly_demand(fact_trip_rows(spark, folder))
 
 
@@ -313,6 +321,7 @@ def approx_distinct_by_month(fhv: DataFrame, column: str = "dispatching_base_num
 
 
 def run_approx_distinct_bases_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct FHV bases per file month."""
     return approx_distinct_by_month(tables.trips(spark, folder, "fhv"))
 
 
@@ -332,6 +341,7 @@ def quantiles_by_month(trips: DataFrame, value: str = "total_amount",
 
 
 def run_fare_quantiles_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of yellow totals per file month."""
     return quantiles_by_month(tables.trips(spark, folder, "yellow"))
 
 
@@ -361,6 +371,7 @@ def profile_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Data
 
 
 def run_null_profile(spark: SparkSession, folder: str, year: int = 2019) -> DataFrame:
+    """NULL and distinct counts of every column of one year's FHV files."""
     fhv = tables.trips(spark, folder, "fhv")
     return profile_columns(fhv.filter(F.col("source_file").startswith(f"fhv_tripdata_{year}-")))
 
