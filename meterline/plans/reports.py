@@ -350,24 +350,24 @@ def run_fare_quantiles_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def profile_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per column: non-NULL count, NULL count and exact distinct non-NULL count.
 
-    One aggregation over the frame; the rows are reshaped into one row per
-    column afterwards.
+    One small aggregation per column, unioned into one job. Several exact
+    distinct counts in a single aggregation would make Spark copy every row
+    once per counted column first; per column, each branch reads only its
+    own Parquet column and counts distinct values in two combining steps.
     """
-    columns = list(columns or df.columns)
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(columns):
-        aggs += [F.count(F.col(c)).alias(f"nn{i}"), F.count_distinct(F.col(c)).alias(f"dc{i}")]
-    totals = df.agg(*aggs)
-    entries = [
-        F.struct(
+    parts = [
+        df.select(c).agg(
             F.lit(c).alias("column_name"),
-            F.col(f"nn{i}").alias("non_null_count"),
-            (F.col("__rows") - F.col(f"nn{i}")).alias("null_count"),
-            F.col(f"dc{i}").alias("distinct_count"),
+            F.count(F.col(c)).alias("non_null_count"),
+            (F.count(F.lit(1)) - F.count(F.col(c))).alias("null_count"),
+            F.count_distinct(F.col(c)).alias("distinct_count"),
         )
-        for i, c in enumerate(columns)
+        for c in (columns or df.columns)
     ]
-    return totals.select(F.inline(F.array(*entries)))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def run_null_profile(spark: SparkSession, folder: str, year: int = 2019) -> DataFrame:
