@@ -231,6 +231,28 @@ JOIN z d ON t.dropoff_locationid = d.LocationID
 FACT_TRIPS_SQL = _fact_sql()
 
 
+FACT_DOCS = {
+    "comment": "Green and yellow metered trips with borough and zone at both ends; "
+               "trips without a known zone at either end are left out.",
+    "columns": {
+        "tripid": "Key from vendor and pickup time; not unique.",
+        "service_type": "Green or Yellow.",
+        "pickup_borough": "Borough of the pickup zone.",
+        "dropoff_borough": "Borough of the drop-off zone.",
+        "payment_type_description": "Description of the payment code; NULL when unknown.",
+    },
+}
+
+FHV_FACT_DOCS = {
+    "comment": "For-hire trips of one year with borough and zone at both ends; "
+               "trips without a known zone at either end are left out.",
+    "columns": {
+        "dispatching_base_num": "Licence of the base that dispatched the trip.",
+        "sr_flag": "1 for a shared ride, otherwise NULL.",
+    },
+}
+
+
 def fact_trip_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The trip fact computed from the stored tables (not kept)."""
     return fact_trips(
@@ -243,7 +265,8 @@ def fact_trip_rows(spark: SparkSession, folder: str) -> DataFrame:
 def run_fact_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The green and yellow trip fact, stored as a table."""
     return materialize(fact_trip_rows(spark, folder), "fact_trips", "table",
-                       root=f"{work_dir(spark)}/models")
+                       root=f"{work_dir(spark)}/models", comment=FACT_DOCS["comment"],
+                       column_comments=FACT_DOCS["columns"])
 
 
 FHV_FACT_COLUMNS = [
@@ -274,7 +297,8 @@ def run_fact_fhv_trips(spark: SparkSession, folder: str, year: int = 2019) -> Da
     """The FHV trip fact for a year, stored as a table."""
     staged = stage_fhv(tables.trips(spark, folder, "fhv"), year, is_test_run=False)
     return materialize(fact_fhv(staged, tables.zones(spark, folder)), "fact_fhv_trips", "table",
-                       root=f"{work_dir(spark)}/models")
+                       root=f"{work_dir(spark)}/models", comment=FHV_FACT_DOCS["comment"],
+                       column_comments=FHV_FACT_DOCS["columns"])
 
 
 # --- checks on the FHV staging model ------------------------------------------------------
@@ -434,7 +458,8 @@ def build(
         elif name == "fact_trips":
             fact = fact_trips(stage_metered(green, "green"), stage_metered(yellow, "yellow"),
                               built["taxi_zone_lookup"])
-            built[name] = materialize(fact, "fact_trips", "table", root)
+            built[name] = materialize(fact, "fact_trips", "table", root, FACT_DOCS["comment"],
+                                      FACT_DOCS["columns"])
         elif name == "checks":
             built[name] = run_checks(
                 built["stg_fhv_trips"], "stg_fhv_trips",

@@ -117,3 +117,9 @@ def test_capped_rows_are_staged_rows(spark, small):
     staged = Counter(tuple(r) for r in M.run_stg_fhv_trips(spark, small).collect())
     assert sum(capped.values()) == 100
     assert all(staged[k] >= n for k, n in capped.items())
+
+
+def test_fact_carries_descriptions(spark, tiny):
+    M.run_fact_trips(spark, tiny)
+    described = {r.col_name: r.comment for r in spark.sql("DESCRIBE TABLE fact_trips").collect()}
+    assert described["service_type"] == "Green or Yellow."
