@@ -80,6 +80,65 @@ FROM b GROUP BY 1, 2
 """
 
 
+# --- impossible clocks and meters per delivered file ----------------------------------------
+
+def impossible_trips(trips: DataFrame, pickup: str, dropoff: str, distance: str | None,
+                     max_mph: float = 100.0) -> DataFrame:
+    """Per source file: rows, rows missing a time, rows whose drop-off is not
+    after the pickup, and (where a distance exists) zero distances and
+    implied speeds above ``max_mph``. One aggregation, combined map-side."""
+    micros = F.timestamp_diff("MICROSECOND", F.col(pickup), F.col(dropoff))
+    hours = micros / F.lit(3_600_000_000)
+    has_times = F.col(pickup).isNotNull() & F.col(dropoff).isNotNull()
+    aggs = [
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(~has_times).alias("missing_time"),
+        F.count_if(has_times & (F.col(dropoff) <= F.col(pickup))).alias("dropoff_not_after_pickup"),
+    ]
+    if distance:
+        aggs += [
+            F.count_if(F.col(distance) == 0).alias("zero_distance"),
+            F.count_if(has_times & (hours > 0) & (F.col(distance) / hours > max_mph)).alias("too_fast"),
+        ]
+    else:
+        aggs += [F.lit(None).cast("long").alias("zero_distance"), F.lit(None).cast("long").alias("too_fast")]
+    return trips.groupBy("source_file").agg(*aggs)
+
+
+def run_impossible_trips_by_file(spark: SparkSession, folder: str, max_mph: float = 100.0) -> DataFrame:
+    """Rows with impossible clocks or meters per service and delivered file."""
+    out = None
+    for service, prefix, distance in (("yellow", "tpep", "trip_distance"), ("green", "lpep", "trip_distance"),
+                                      ("fhv", "", None)):
+        pickup = f"{prefix}_pickup_datetime" if prefix else "pickup_datetime"
+        dropoff = f"{prefix}_dropoff_datetime" if prefix else "dropoff_datetime"
+        part = impossible_trips(tables.trips(spark, folder, service), pickup, dropoff, distance, max_mph)
+        part = part.select(F.lit(service).alias("service"), *part.columns)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def _impossible_sql(service: str, table: str, pickup: str, dropoff: str, distance: str | None) -> str:
+    hours = f"(epoch_us({dropoff}) - epoch_us({pickup})) / 3600000000.0"
+    both = f"{pickup} IS NOT NULL AND {dropoff} IS NOT NULL"
+    extra = (f"count(*) FILTER (WHERE {distance} = 0) AS zero_distance, "
+             f"count(*) FILTER (WHERE {both} AND {hours} > 0 AND {distance} / ({hours}) > 100.0) AS too_fast"
+             if distance else "CAST(NULL AS BIGINT) AS zero_distance, CAST(NULL AS BIGINT) AS too_fast")
+    return f"""
+SELECT '{service}' AS service, source_file, count(*) AS rows,
+       count(*) FILTER (WHERE NOT ({both})) AS missing_time,
+       count(*) FILTER (WHERE {both} AND {dropoff} <= {pickup}) AS dropoff_not_after_pickup,
+       {extra}
+FROM {table} GROUP BY source_file"""
+
+
+IMPOSSIBLE_TRIPS_BY_FILE_SQL = "\nUNION ALL".join([
+    _impossible_sql("yellow", "yellow_trips", "tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance"),
+    _impossible_sql("green", "green_trips", "lpep_pickup_datetime", "lpep_dropoff_datetime", "trip_distance"),
+    _impossible_sql("fhv", "fhv_trips", "pickup_datetime", "dropoff_datetime", None),
+])
+
+
 # --- monthly volume per service ----------------------------------------------------------
 
 def monthly_volume(pickups: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ CASES = [
     (P.run_null_profile, P.NULL_PROFILE_SQL),
     (P.run_zone_trip_share, P.ZONE_TRIP_SHARE_SQL),
     (P.run_borough_hourly_demand, P.BOROUGH_HOURLY_DEMAND_SQL),
+    (P.run_impossible_trips_by_file, P.IMPOSSIBLE_TRIPS_BY_FILE_SQL),
 ]
 
 
@@ -70,3 +71,19 @@ def test_month_reports_read_the_lake_the_same(spark, small, scratch_dir):
         map(tuple, P.base_monthly_trips(fhv).collect()), key=str)
     assert sorted(map(tuple, P.approx_distinct_by_month(stored).collect())) == sorted(
         map(tuple, P.approx_distinct_by_month(fhv).collect()))
+
+
+def test_trip_speeds_ignore_session_zone(spark):
+    import datetime as dt
+
+    rows = [("f.csv", dt.datetime(2019, 3, 10, 1, 30), dt.datetime(2019, 3, 10, 3, 30), 150.0),
+            ("f.csv", dt.datetime(2019, 3, 10, 1, 30), dt.datetime(2019, 3, 10, 1, 30), 0.0)]
+    df = spark.createDataFrame(rows, "source_file string, p timestamp_ntz, d timestamp_ntz, dist double")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = P.impossible_trips(df, "p", "d", "dist").first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    # Two wall-clock hours for 150 miles is 75 mph: not too fast.
+    assert (got.rows, got.dropoff_not_after_pickup, got.zero_distance, got.too_fast) == (2, 1, 1, 0)
