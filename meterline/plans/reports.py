@@ -357,6 +357,51 @@ FROM fact GROUP BY 1, 2, 3
 """
 
 
+def tip_rate_by_payment(trips: DataFrame, pickup: str = "tpep_pickup_datetime") -> DataFrame:
+    """Trips, refunds and the tip share of fares per payment type and pickup month.
+
+    Refunds (negative total) are counted apart and left out of the sums; the
+    tip rate is summed tips over summed fares of the other trips (NULL when
+    their fares sum to zero). One aggregation, combined map-side.
+    """
+    refund = F.col("total_amount") < 0
+    kept = ~refund | F.col("total_amount").isNull()
+    sums = trips.groupBy(
+        "payment_type", C.month_label(pickup).alias("pickup_month")
+    ).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(refund).alias("refunds"),
+        F.sum(F.when(kept, F.col("tip_amount"))).alias("tips"),
+        F.sum(F.when(kept, F.col("fare_amount"))).alias("fares"),
+    )
+    return sums.select(
+        "payment_type", C.decode("payment_type").alias("payment_type_description"), "pickup_month",
+        "trips", "refunds", "tips", "fares",
+        F.when(F.col("fares") != 0, F.col("tips") / F.col("fares")).alias("tip_rate"),
+    )
+
+
+def run_tip_rate_by_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """Tip share of yellow fares per payment type and pickup month, refunds apart."""
+    return tip_rate_by_payment(tables.trips(spark, folder, "yellow"))
+
+
+TIP_RATE_BY_PAYMENT_SQL = """
+WITH s AS (
+  SELECT payment_type, strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month,
+         count(*) AS trips, count(*) FILTER (WHERE total_amount < 0) AS refunds,
+         sum(CASE WHEN total_amount >= 0 OR total_amount IS NULL THEN tip_amount END) AS tips,
+         sum(CASE WHEN total_amount >= 0 OR total_amount IS NULL THEN fare_amount END) AS fares
+  FROM yellow_trips GROUP BY 1, 2)
+SELECT payment_type,
+       CASE payment_type WHEN 1 THEN 'Credit card' WHEN 2 THEN 'Cash'
+                         WHEN 3 THEN 'No charge' WHEN 4 THEN 'Dispute' END AS payment_type_description,
+       pickup_month, trips, refunds, tips, fares,
+       CASE WHEN fares <> 0 THEN tips / fares END AS tip_rate
+FROM s
+"""
+
+
 # --- cheap estimates at scale ------------------------------------------------------------------
 
 def approx_distinct_by_month(fhv: DataFrame, column: str = "dispatching_base_num",

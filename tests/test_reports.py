@@ -18,6 +18,7 @@ CASES = [
     (P.run_zone_trip_share, P.ZONE_TRIP_SHARE_SQL),
     (P.run_borough_hourly_demand, P.BOROUGH_HOURLY_DEMAND_SQL),
     (P.run_impossible_trips_by_file, P.IMPOSSIBLE_TRIPS_BY_FILE_SQL),
+    (P.run_tip_rate_by_payment, P.TIP_RATE_BY_PAYMENT_SQL),
 ]
 
 
