@@ -37,3 +37,23 @@ def test_backfill_from_the_command_line(spark, scratch_dir):
     result = main(["backfill", "--src", src, "--lake", os.path.join(scratch_dir, "lake"),
                    "--dataset", "fhv", "--first", "2019-01", "--last", "2019-12", "--show", "5"], spark=spark)
     assert [tuple(r) for r in result.collect()] == [("2019-01", 1)]
+
+
+def test_audit_and_zone_ingest_from_the_command_line(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing", "feed_000")
+    os.makedirs(landing)
+    # Made-up deliveries for the test: one clean month and one with a corrupted time.
+    header = "dispatching_base_num,pickup_datetime,dropoff_datetime,PULocationID,DOLocationID,SR_Flag,Affiliated_base_number"
+    with open(os.path.join(landing, "fhv_tripdata_2019-01.csv"), "w") as fh:
+        fh.write(header + "\nB00001,2019-01-01 10:00:00,2019-01-01 10:20:00,1,2,,B00001\n")
+    with open(os.path.join(landing, "fhv_tripdata_2019-02.csv"), "w") as fh:
+        fh.write(header + "\nB00001,2019-02-30 10:00:00,2019-02-01 10:20:00,1,2,,B00001\n")
+    report = main(["audit", "--landing", os.path.dirname(landing), "--lake", os.path.join(scratch_dir, "lake"),
+                   "--first", "2019-01", "--last", "2019-03"], spark=spark)
+    assert {r.source_month: r.status for r in report.collect()} == {
+        "2019-01": "loaded", "2019-02": "failed", "2019-03": "missing"}
+    zones = os.path.join(scratch_dir, "zones.txt")
+    with open(zones, "w") as fh:
+        fh.write("LocationID,Borough,Zone,service_zone\n1,A,B,C\n")
+    with pytest.raises(ValueError):
+        main(["ingest-zones", "--csv", zones, "--lake", os.path.join(scratch_dir, "zl"), "--table", "z"], spark=spark)
