@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from meterline import tables
 from meterline.functions import columns as C
+from meterline.operators import relational as R
 from meterline.plans.models import FACT_TRIPS_SQL, fact_trip_rows
 from meterline.schemas import DATASET_SCHEMA, PICKUP_COLUMN, with_source_file
 
@@ -242,6 +243,44 @@ FROM fhv_trips GROUP BY 1, 2
 """
 
 
+# --- dispatch bases and the boroughs they serve ------------------------------------------------
+
+def base_coverage(fhv: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips per base, file month and pickup borough, with the base's share of
+    that borough's trips in the month.
+
+    Pickups without a zone in the lookup count under a NULL borough. Trips
+    are counted per (base, file, zone id) first, which is small; boroughs
+    come from the zone lookup (broadcast after a size check) joined to those
+    counts, and the shares from a window over months and boroughs.
+    """
+    per_zone = fhv.groupBy("dispatching_base_num", "source_file", "PULocationID").agg(
+        F.count(F.lit(1)).alias("__n")
+    )
+    named = R.lookup(per_zone, zones, "PULocationID", "LocationID", {"pickup_borough": "Borough"}, "left")
+    counts = named.groupBy(
+        "dispatching_base_num", C.file_month("source_file").alias("source_month"), "pickup_borough"
+    ).agg(F.sum("__n").cast("long").alias("trips"))
+    borough_month = Window.partitionBy("source_month", "pickup_borough")
+    return counts.withColumn("share", F.col("trips") / F.sum("trips").over(borough_month))
+
+
+def run_dispatch_base_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """FHV trips per base, file month and pickup borough, with each base's share."""
+    return base_coverage(tables.trips(spark, folder, "fhv"), tables.zones(spark, folder))
+
+
+DISPATCH_BASE_COVERAGE_SQL = """
+WITH c AS (
+  SELECT f.dispatching_base_num,
+         regexp_extract(f.source_file, '(\\d{4}-\\d{2})\\.[A-Za-z]+$', 1) AS source_month,
+         z.Borough AS pickup_borough, count(*) AS trips
+  FROM fhv_trips f LEFT JOIN taxi_zones z ON f.PULocationID = z.LocationID
+  GROUP BY 1, 2, 3)
+SELECT *, trips / sum(trips) OVER (PARTITION BY source_month, pickup_borough) AS share FROM c
+"""
+
+
 # --- exact duplicates per file ---------------------------------------------------------------
 
 def duplicate_profile(df: DataFrame, service: str) -> DataFrame:
