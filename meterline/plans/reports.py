@@ -281,6 +281,66 @@ SELECT *, trips / sum(trips) OVER (PARTITION BY source_month, pickup_borough) AS
 """
 
 
+# --- airport trips ----------------------------------------------------------------------------
+
+def airport_trips(trips: DataFrame, zones: DataFrame, pickup: str, service: str,
+                  airport_zone: str = "Airports") -> DataFrame:
+    """Trips, fares, tips and mean total to and from airport zones per pickup month.
+
+    ``direction`` is ``from`` (pickup at an airport), ``to`` (drop-off at an
+    airport) or ``within`` (both). Airport zone ids (a handful, broadcast
+    after a size check) are joined on as markers, so trip rows are not
+    shuffled before the one aggregation.
+    """
+    airports = zones.filter(F.col("service_zone") == airport_zone).select("LocationID").distinct()
+    airports = airports.withColumn("__airport", F.lit(True))
+    marked = R.lookup(trips, airports, "PULocationID", "LocationID", {"__from": "__airport"}, "left")
+    marked = R.lookup(marked, airports, "DOLocationID", "LocationID", {"__to": "__airport"}, "left")
+    direction = (
+        F.when(F.col("__from") & F.col("__to"), "within")
+        .when(F.col("__from"), "from")
+        .when(F.col("__to"), "to")
+    )
+    flagged = marked.select(
+        F.lit(service).alias("service"), C.month_label(pickup).alias("pickup_month"),
+        direction.alias("direction"), "fare_amount", "tip_amount", "total_amount",
+    ).filter(F.col("direction").isNotNull())
+    return flagged.groupBy("service", "pickup_month", "direction").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("fare_amount").alias("fare_amount"),
+        F.sum("tip_amount").alias("tip_amount"),
+        F.avg("total_amount").alias("avg_total_amount"),
+    )
+
+
+def run_airport_trip_fares(spark: SparkSession, folder: str) -> DataFrame:
+    """Yellow and green trips to and from airport zones per month and direction."""
+    zones = tables.zones(spark, folder)
+    yellow = airport_trips(tables.trips(spark, folder, "yellow"), zones, "tpep_pickup_datetime", "Yellow")
+    green = airport_trips(tables.trips(spark, folder, "green"), zones, "lpep_pickup_datetime", "Green")
+    return yellow.unionByName(green)
+
+
+def _airport_sql(table: str, pickup: str, service: str) -> str:
+    return f"""
+SELECT '{service}' AS service, strftime({pickup}, '%Y-%m') AS pickup_month,
+       CASE WHEN p AND d THEN 'within' WHEN p THEN 'from' ELSE 'to' END AS direction,
+       count(*) AS trips, sum(fare_amount) AS fare_amount, sum(tip_amount) AS tip_amount,
+       avg(total_amount) AS avg_total_amount
+FROM (SELECT t.*,
+             PULocationID IN (SELECT LocationID FROM taxi_zones WHERE service_zone = 'Airports') AS p,
+             DOLocationID IN (SELECT LocationID FROM taxi_zones WHERE service_zone = 'Airports') AS d
+      FROM {table} t)
+WHERE p OR d
+GROUP BY 1, 2, 3"""
+
+
+AIRPORT_TRIP_FARES_SQL = "\nUNION ALL".join([
+    _airport_sql("yellow_trips", "tpep_pickup_datetime", "Yellow"),
+    _airport_sql("green_trips", "lpep_pickup_datetime", "Green"),
+])
+
+
 # --- exact duplicates per file ---------------------------------------------------------------
 
 def duplicate_profile(df: DataFrame, service: str) -> DataFrame:

@@ -20,6 +20,7 @@ CASES = [
     (P.run_impossible_trips_by_file, P.IMPOSSIBLE_TRIPS_BY_FILE_SQL),
     (P.run_tip_rate_by_payment, P.TIP_RATE_BY_PAYMENT_SQL),
     (P.run_dispatch_base_coverage, P.DISPATCH_BASE_COVERAGE_SQL),
+    (P.run_airport_trip_fares, P.AIRPORT_TRIP_FARES_SQL),
 ]
 
 
