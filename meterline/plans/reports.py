@@ -341,6 +341,54 @@ AIRPORT_TRIP_FARES_SQL = "\nUNION ALL".join([
 ])
 
 
+# --- congestion surcharge coverage ---------------------------------------------------------------
+
+def surcharge_coverage(trips: DataFrame, zones: DataFrame, pickup: str, service: str) -> DataFrame:
+    """Trips charged, not charged and without a congestion surcharge value per
+    pickup borough and month, with the charged share of those with a value.
+
+    Boroughs come from the zone lookup (broadcast after a size check; a pickup
+    missing from it counts under a NULL borough)."""
+    named = R.lookup(trips, zones, "PULocationID", "LocationID", {"pickup_borough": "Borough"}, "left")
+    sums = named.groupBy(
+        F.lit(service).alias("service"), "pickup_borough", C.month_label(pickup).alias("pickup_month")
+    ).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(F.col("congestion_surcharge") > 0).alias("charged"),
+        F.count_if(F.col("congestion_surcharge") <= 0).alias("not_charged"),
+        F.count_if(F.col("congestion_surcharge").isNull()).alias("no_value"),
+    )
+    known = F.col("charged") + F.col("not_charged")
+    return sums.withColumn("charged_share", F.when(known > 0, F.col("charged") / known))
+
+
+def run_congestion_surcharge_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Congestion surcharge coverage of yellow and green trips per borough and month."""
+    zones = tables.zones(spark, folder)
+    yellow = surcharge_coverage(tables.trips(spark, folder, "yellow"), zones, "tpep_pickup_datetime", "Yellow")
+    green = surcharge_coverage(tables.trips(spark, folder, "green"), zones, "lpep_pickup_datetime", "Green")
+    return yellow.unionByName(green)
+
+
+def _surcharge_sql(table: str, pickup: str, service: str) -> str:
+    return f"""
+SELECT *, CASE WHEN charged + not_charged > 0 THEN charged / (charged + not_charged) END AS charged_share
+FROM (
+  SELECT '{service}' AS service, z.Borough AS pickup_borough,
+         strftime(t.{pickup}, '%Y-%m') AS pickup_month, count(*) AS trips,
+         count(*) FILTER (WHERE t.congestion_surcharge > 0) AS charged,
+         count(*) FILTER (WHERE t.congestion_surcharge <= 0) AS not_charged,
+         count(*) FILTER (WHERE t.congestion_surcharge IS NULL) AS no_value
+  FROM {table} t LEFT JOIN taxi_zones z ON t.PULocationID = z.LocationID
+  GROUP BY 1, 2, 3)"""
+
+
+CONGESTION_SURCHARGE_COVERAGE_SQL = "\nUNION ALL".join([
+    _surcharge_sql("yellow_trips", "tpep_pickup_datetime", "Yellow"),
+    _surcharge_sql("green_trips", "lpep_pickup_datetime", "Green"),
+])
+
+
 # --- exact duplicates per file ---------------------------------------------------------------
 
 def duplicate_profile(df: DataFrame, service: str) -> DataFrame:
