@@ -389,6 +389,38 @@ CONGESTION_SURCHARGE_COVERAGE_SQL = "\nUNION ALL".join([
 ])
 
 
+# --- passenger counts -----------------------------------------------------------------------------
+
+def passenger_profile(trips: DataFrame, pickup: str, service: str) -> DataFrame:
+    """Trips per passenger count (0 and NULL included) and pickup month, with
+    each count's share of the month's trips; shares come from a window over
+    the small aggregated table."""
+    counts = trips.groupBy(
+        F.lit(service).alias("service"), C.month_label(pickup).alias("pickup_month"), "passenger_count"
+    ).agg(F.count(F.lit(1)).alias("trips"))
+    month = Window.partitionBy("service", "pickup_month")
+    return counts.withColumn("share", F.col("trips") / F.sum("trips").over(month))
+
+
+def run_passenger_count_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Passenger count distribution of yellow and green trips per month."""
+    yellow = passenger_profile(tables.trips(spark, folder, "yellow"), "tpep_pickup_datetime", "Yellow")
+    green = passenger_profile(tables.trips(spark, folder, "green"), "lpep_pickup_datetime", "Green")
+    return yellow.unionByName(green)
+
+
+PASSENGER_COUNT_PROFILE_SQL = """
+WITH c AS (
+  SELECT 'Yellow' AS service, strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month,
+         passenger_count, count(*) AS trips
+  FROM yellow_trips GROUP BY 1, 2, 3
+  UNION ALL
+  SELECT 'Green', strftime(lpep_pickup_datetime, '%Y-%m'), passenger_count, count(*)
+  FROM green_trips GROUP BY 1, 2, 3)
+SELECT *, trips / sum(trips) OVER (PARTITION BY service, pickup_month) AS share FROM c
+"""
+
+
 # --- exact duplicates per file ---------------------------------------------------------------
 
 def duplicate_profile(df: DataFrame, service: str) -> DataFrame:
