@@ -421,6 +421,33 @@ SELECT *, trips / sum(trips) OVER (PARTITION BY service, pickup_month) AS share
 """
 
 
+# --- rate codes ------------------------------------------------------------------------------------
+
+def rate_code_mix(trips: DataFrame, pickup: str, service: str) -> DataFrame:
+    """Trips and mean total per rate code (99 and NULL included as values) and
+    pickup month."""
+    return trips.groupBy(
+        F.lit(service).alias("service"), C.month_label(pickup).alias("pickup_month"), "RatecodeID"
+    ).agg(F.count(F.lit(1)).alias("trips"), F.avg("total_amount").alias("avg_total_amount"))
+
+
+def run_rate_code_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Rate code mix of yellow and green trips per month."""
+    yellow = rate_code_mix(tables.trips(spark, folder, "yellow"), "tpep_pickup_datetime", "Yellow")
+    green = rate_code_mix(tables.trips(spark, folder, "green"), "lpep_pickup_datetime", "Green")
+    return yellow.unionByName(green)
+
+
+RATE_CODE_MIX_SQL = """
+SELECT 'Yellow' AS service, strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month, RatecodeID,
+       count(*) AS trips, avg(total_amount) AS avg_total_amount
+FROM yellow_trips GROUP BY 1, 2, 3
+UNION ALL
+SELECT 'Green', strftime(lpep_pickup_datetime, '%Y-%m'), RatecodeID, count(*), avg(total_amount)
+FROM green_trips GROUP BY 1, 2, 3
+"""
+
+
 # --- exact duplicates per file ---------------------------------------------------------------
 
 def duplicate_profile(df: DataFrame, service: str) -> DataFrame:

@@ -23,6 +23,7 @@ CASES = [
     (P.run_airport_trip_fares, P.AIRPORT_TRIP_FARES_SQL),
     (P.run_congestion_surcharge_coverage, P.CONGESTION_SURCHARGE_COVERAGE_SQL),
     (P.run_passenger_count_profile, P.PASSENGER_COUNT_PROFILE_SQL),
+    (P.run_rate_code_mix, P.RATE_CODE_MIX_SQL),
 ]
 
 
