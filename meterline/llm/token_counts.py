@@ -17,24 +17,13 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm.texts import SPLIT_PATTERN, documents, tokenizer_file, whole_text
+from meterline.llm.texts import SPLIT_PATTERN, byte_symbols, documents, tokenizer_file, whole_text
 
 # Pieces whose counts a Python worker remembers, and the longest one it keeps.
 REMEMBERED_PIECES = 1_000_000
 LONGEST_REMEMBERED = 64
 
 
-def byte_symbols() -> list[str]:
-    """The printable character that stands for each byte in a byte-level vocabulary.
-
-    Visible Latin-1 characters stand for themselves; the other bytes take the
-    code points from 256 on, in byte order.
-    """
-    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    spare = iter(range(256, 512))
-    return [chr(b if b in visible else next(spare)) for b in range(256)]
-
-
 class PieceCounts(dict):
     """Tokens per piece, worked out when a piece is first asked for."""
 
