@@ -172,9 +172,14 @@ def ablations(ledger: DataFrame, policies: Iterable[Policy]) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, policy: Policy = PROSE_POLICY, text: str = "text") -> DataFrame:
-    """Rows of ``docs``, all columns unchanged, whose text passes the policy."""
+    """Rows of ``docs``, all columns unchanged, whose text passes the policy.
+
+    The policy is applied to a stored ledger: a filter right above the measurements would
+    be pushed below them and measure every text again for each word.
+    """
     held = docs.select(F.struct("*").alias("row"), F.col(text).alias("own_text"))
-    return evaluate_rules(held, "row", "own_text").where(passes(policy)).select("row.*")
+    ledger = evaluate_rules(held, "row", "own_text").select("row", "failed")
+    return store_ledger(ledger, run_folder(docs.sparkSession, "quality")).where(passes(policy)).select("row.*")
 
 
 def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:

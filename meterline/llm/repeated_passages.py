@@ -246,11 +246,12 @@ def without(body: Column, spans: Column) -> Column:
 def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows of ``docs``, all columns in place, without the passages that repeat.
 
-    Characters cut in half are dropped; texts with nothing left go.
+    Characters cut in half are dropped, and replacement characters with them; texts with
+    nothing left go.
     """
     held = docs.select(F.struct("*").alias("row"), F.col(text).alias("own_text"))
     found = find_repeats(held, key="row", text="own_text")
-    left = F.decode(without(F.col("body"), F.col("spans")), "UTF-8")
+    left = F.make_valid_utf8(without(F.col("body"), F.col("spans")).cast("string"))
     cleaned = F.when(F.size("spans") == 0, F.col(f"row.{text}")).otherwise(F.replace(left, F.lit("�"), F.lit("")))
     return found.withColumn("left", cleaned).where("size(spans) = 0 OR trim(left) <> ''").select(
         *(F.col("left").alias(c) if c == text else F.col(f"row.{c}") for c in docs.columns)
