@@ -83,21 +83,14 @@ def in_list(df: DataFrame, column: str, values: Iterable) -> DataFrame:
 
 # --- joins -------------------------------------------------------------------
 
-_SMALL_PLANS: dict[tuple[int, int], bool] = {}
-
-
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``dim`` for broadcast only after checking it holds ``<= max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap even
     when the side turns out to be large; a large side is returned unmarked.
-    The answer is remembered per plan (``semanticHash``) for the session, so
-    a lookup joined several times in one job is counted once.
+    It is made anew each time, since a lookup can grow between two joins.
     """
-    key = (id(dim.sparkSession), dim.semanticHash())
-    if key not in _SMALL_PLANS:
-        _SMALL_PLANS[key] = dim.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(dim) if _SMALL_PLANS[key] else dim
+    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
 
 
 def lookup(

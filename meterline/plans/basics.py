@@ -429,30 +429,30 @@ FROM yellow_trips
 """
 
 
-def zone_ids_of_lines(
-    lines: DataFrame, field: int = 4, skip_months: Sequence[str] = ("2019-05", "2020-01")
-) -> DataFrame:
-    """Zone id text of delivered FHV lines, turned into integers.
+def field_of_lines(lines: DataFrame, field: int) -> DataFrame:
+    """The ``field``-th comma-separated value (1-based) of every data line, as ``raw``.
 
-    Data lines (after the header) of files not named for ``skip_months``,
-    trailing carriage return removed, empty lines skipped; ``raw`` is the
-    ``field``-th comma-separated value (1-based).
+    Headers and empty lines are left out and a trailing carriage return is removed.
     """
     text = F.regexp_replace("line", r"\r$", "")
-    month = C.file_month("file_path")
-    rows = lines.filter((F.col("line_number") > 1) & ~month.isin(*skip_months)).select(
-        "file_path", "line_number", "landed_at", text.alias("text")
-    ).filter(F.col("text") != "")
-    raw = F.try_element_at(F.split("text", ","), F.lit(field))
+    rows = lines.filter((F.col("line_number") > 1) & (text != ""))
     return rows.select(
-        "file_path", "line_number", "landed_at", raw.alias("raw"),
-        C.to_zone_id(raw).alias("pickup_locationid"),
+        "file_path", "line_number", "landed_at",
+        F.try_element_at(F.split(text, ","), F.lit(field)).alias("raw"),
     )
 
 
-def run_cast_integer(spark: SparkSession, folder: str) -> DataFrame:
-    """Pickup zone ids of delivered FHV lines turned into integers."""
-    return zone_ids_of_lines(tables.landing_lines(spark, folder))
+def run_cast_integer(
+    spark: SparkSession, folder: str, skip_months: Sequence[str] = ("2019-05", "2020-01")
+) -> DataFrame:
+    """Pickup zone ids of delivered FHV lines turned into integers.
+
+    ``skip_months`` are deliveries whose fourth field is not the pickup zone in every line.
+    """
+    lines = tables.landing_lines(spark, folder)
+    skipped = F.coalesce(C.file_month("file_path").isin(*skip_months), F.lit(False))
+    raw = field_of_lines(lines.filter(~skipped), 4)
+    return raw.withColumn("pickup_locationid", C.to_zone_id("raw"))
 
 
 CAST_INTEGER_SQL = """
@@ -544,44 +544,30 @@ SELECT tpep_pickup_datetime, CAST(tpep_pickup_datetime AS DATE) AS pickup_day FR
 """
 
 
-def pickup_times_of_lines(
-    lines: DataFrame, field: int = 2, skip_months: Sequence[str] = ("2019-05", "2020-01")
-) -> DataFrame:
-    """Pickup time text of delivered FHV lines cast to timestamps.
+def run_cast_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickup times of all delivered FHV lines cast from text.
 
-    Data lines of files not named for ``skip_months`` (trailing carriage
-    return removed, empty lines skipped); ``raw`` is the ``field``-th
-    comma-separated value.
+    ``is_invalid`` marks text that names no time; its ``pickup_datetime`` is NULL, as is
+    that of missing values.
     """
-    text = F.regexp_replace("line", r"\r$", "")
-    month = C.file_month("file_path")
-    rows = lines.filter((F.col("line_number") > 1) & ~month.isin(*skip_months)).select(
-        "file_path", "line_number", "landed_at", text.alias("text")
-    ).filter(F.col("text") != "")
-    raw = F.try_element_at(F.split("text", ","), F.lit(field))
-    return rows.select(
-        "file_path", "line_number", "landed_at", raw.alias("raw"),
-        C.to_timestamp_value(raw).alias("pickup_datetime"),
+    raw = F.col("raw")
+    value = F.when(~raw.isin("", "NA"), raw)
+    cast = field_of_lines(tables.landing_lines(spark, folder), 2).withColumn(
+        "pickup_datetime", value.try_cast("timestamp_ntz")
     )
-
-
-def run_cast_timestamp(spark: SparkSession, folder: str) -> DataFrame:
-    """Pickup times of delivered FHV lines cast from text."""
-    return pickup_times_of_lines(tables.landing_lines(spark, folder))
+    return cast.withColumn("is_invalid", value.isNotNull() & F.col("pickup_datetime").isNull())
 
 
 CAST_TIMESTAMP_SQL = """
 WITH l AS (
   SELECT file_path, line_number, landed_at, regexp_replace(line, '\\r$', '') AS text
-  FROM landing_lines
-  WHERE line_number > 1
-    AND regexp_extract(file_path, '(\\d{4}-\\d{2})\\.csv$', 1) NOT IN ('2019-05', '2020-01')),
+  FROM landing_lines WHERE line_number > 1),
 r AS (SELECT file_path, line_number, landed_at, string_split(text, ',')[2] AS raw
-      FROM l WHERE text <> '')
-SELECT file_path, line_number, landed_at, raw,
-       CASE WHEN raw IS NULL OR raw IN ('', 'NA') THEN NULL ELSE CAST(raw AS TIMESTAMP) END
-         AS pickup_datetime
-FROM r
+      FROM l WHERE text <> ''),
+v AS (SELECT *, CASE WHEN raw NOT IN ('', 'NA') THEN raw END AS value FROM r)
+SELECT file_path, line_number, landed_at, raw, TRY_CAST(value AS TIMESTAMP) AS pickup_datetime,
+       value IS NOT NULL AND TRY_CAST(value AS TIMESTAMP) IS NULL AS is_invalid
+FROM v
 """
 
 

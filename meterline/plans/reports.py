@@ -693,3 +693,102 @@ NULL_PROFILE_SQL = " UNION ALL ".join(
     for c in ("dispatching_base_num", "pickup_datetime", "dropoff_datetime", "PULocationID",
               "DOLocationID", "SR_Flag", "Affiliated_base_number", "source_file")
 )
+
+
+# --- stored and forwarded trips, for-hire share, silent bases ---------------------------------------
+
+def run_store_and_forward_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of metered trips stored in the vehicle and sent later, per vendor and pickup
+    month: a sign of connectivity gaps. Trips without a flag do not count against it."""
+    trips = None
+    for service in ("yellow", "green"):
+        part = tables.trips(spark, folder, service).select(
+            "VendorID", F.date_format(PICKUP_COLUMN[service], "yyyy-MM").alias("pickup_month"),
+            F.col("store_and_fwd_flag").alias("flag"),
+        )
+        trips = part if trips is None else trips.unionByName(part)
+    counted = trips.groupBy("VendorID", "pickup_month").agg(
+        F.count(F.lit(1)).alias("trips"), F.count("flag").alias("flagged"),
+        F.count_if(F.col("flag") == "Y").alias("stored"),
+    )
+    share = F.when(F.col("flagged") > 0, F.col("stored") / F.col("flagged"))
+    return counted.withColumn("stored_share", share)
+
+
+STORE_AND_FORWARD_SHARE_SQL = """
+WITH t AS (
+  SELECT VendorID, tpep_pickup_datetime AS pickup, store_and_fwd_flag AS flag FROM yellow_trips
+  UNION ALL SELECT VendorID, lpep_pickup_datetime, store_and_fwd_flag FROM green_trips)
+SELECT VendorID, strftime(pickup, '%Y-%m') AS pickup_month, count(*) AS trips,
+       count(flag) AS flagged, count(*) FILTER (flag = 'Y') AS stored,
+       CASE WHEN count(flag) > 0 THEN count(*) FILTER (flag = 'Y') / count(flag) END AS stored_share
+FROM t GROUP BY ALL
+"""
+
+
+def run_fhv_share_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """For-hire trips beside taxi trips per pickup zone and month, to see where they take over."""
+    trips = None
+    for service in ("yellow", "green", "fhv"):
+        part = tables.trips(spark, folder, service).select(
+            F.col("PULocationID").alias("locationid"),
+            F.date_format(PICKUP_COLUMN[service], "yyyy-MM").alias("pickup_month"),
+            F.lit(int(service == "fhv")).alias("is_fhv"),
+        )
+        trips = part if trips is None else trips.unionByName(part)
+    # Counted before the lookup, so a hot zone is a few rows when it meets its name.
+    counted = trips.where("locationid IS NOT NULL AND pickup_month IS NOT NULL").groupBy(
+        "locationid", "pickup_month"
+    ).agg((F.count(F.lit(1)) - F.sum("is_fhv")).alias("taxi_trips"), F.sum("is_fhv").alias("fhv_trips"))
+    zones = tables.zones(spark, folder).select(F.col("LocationID").alias("locationid"), F.col("Zone").alias("zone"))
+    return counted.join(R.bounded_broadcast(zones), "locationid").select(
+        "locationid", "zone", "pickup_month", "taxi_trips", "fhv_trips",
+        (F.col("fhv_trips") / (F.col("taxi_trips") + F.col("fhv_trips"))).alias("fhv_share"),
+    )
+
+
+FHV_SHARE_BY_ZONE_SQL = """
+WITH t AS (
+  SELECT PULocationID AS id, tpep_pickup_datetime AS pickup, 0 AS fhv FROM yellow_trips
+  UNION ALL SELECT PULocationID, lpep_pickup_datetime, 0 FROM green_trips
+  UNION ALL SELECT PULocationID, pickup_datetime, 1 FROM fhv_trips)
+SELECT z.LocationID AS locationid, z.Zone AS zone, strftime(pickup, '%Y-%m') AS pickup_month,
+       count(*) FILTER (fhv = 0) AS taxi_trips, count(*) FILTER (fhv = 1) AS fhv_trips,
+       count(*) FILTER (fhv = 1) / count(*) AS fhv_share
+FROM t JOIN taxi_zones z ON t.id = z.LocationID WHERE pickup IS NOT NULL
+GROUP BY ALL
+"""
+
+
+def run_base_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Dispatching bases that skip file months or fall silent, one row per unbroken gap.
+
+    Works on the distinct months of each base; the trips are read once.
+    """
+    base = F.upper(F.trim("dispatching_base_num"))
+    seen = tables.trips(spark, folder, "fhv").select(
+        base.alias("base"), C.file_month("source_file").alias("month")
+    ).where("month IS NOT NULL").distinct()
+    months = F.lit(sorted(r.month for r in seen.select("month").distinct().collect()))
+    place = F.array_position(months, F.col("month"))
+    by_base = seen.where("base <> ''").groupBy("base").agg(F.array_sort(F.collect_set(place)).alias("places"))
+    # A gap lies between two neighbouring months of a base, or after its last one.
+    following = F.concat(F.slice("places", 2, 1 << 20), F.array((F.size(months) + 1).cast("long")))
+    pairs = by_base.select("base", F.explode(F.arrays_zip("places", following.alias("next"))).alias("p"))
+    start, stop = F.col("p.places").cast("int"), F.col("p.next").cast("int")
+    return pairs.where(stop > start + 1).select(
+        "base", F.element_at(months, start + 1).alias("first_missing"),
+        F.element_at(months, stop - 1).alias("last_missing"), (stop - start - 1).cast("long").alias("n_months"),
+    )
+
+
+BASE_REPORTING_GAPS_SQL = """
+WITH s AS (SELECT DISTINCT upper(trim(dispatching_base_num)) AS base,
+             regexp_extract(source_file, '\\d{4}-\\d{2}') AS month FROM fhv_trips),
+m AS (SELECT month, row_number() OVER (ORDER BY month) AS place FROM (SELECT DISTINCT month FROM s)),
+p AS (SELECT base, place,
+        lead(place, 1, (SELECT max(place) + 1 FROM m)) OVER (PARTITION BY base ORDER BY place) AS next
+      FROM s JOIN m USING (month) WHERE base <> '')
+SELECT base, a.month AS first_missing, b.month AS last_missing, next - p.place - 1 AS n_months
+FROM p JOIN m a ON a.place = p.place + 1 JOIN m b ON b.place = next - 1 WHERE next > p.place + 1
+"""

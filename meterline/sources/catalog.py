@@ -32,6 +32,7 @@ def register_external(
         opts["pathGlobFilter"] = glob_filter
     if fmt == "csv":
         opts.setdefault("header", "true")
+        opts.setdefault("escape", '"')
     return register_table(spark, name, location, fmt=fmt, schema=schema, options=opts)
 
 

@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from meterline.functions import columns as C
 from meterline.operators.relational import bounded_broadcast
 from meterline.plans.loads import read_lines
-from meterline.streaming.batches import BATCH, latest_snapshot, read_batches, should_compact, write_snapshot
+from meterline.streaming.batches import (
+    BATCH, latest_snapshot, read_batches, read_or_none, should_compact, write_snapshot,
+)
 
 # Columns of a file listing (the contents column is never read).
 LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -32,6 +34,30 @@ def _relative(path_col: str, root: str):
     return F.regexp_extract(path_col, re.escape(prefix) + "(.*)$", 1)
 
 
+def _plain(path: str):
+    """A scanned file's path as a listing writes it: not URL-encoded, one slash after ``file:``."""
+    decoded = F.url_decode(F.replace(F.col(path), F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, "^file:/+", "file:/")
+
+
+def _first_batch(spark: SparkSession, lake_root: str, dataset: str, checkpoint: str) -> int:
+    """Number of the checkpoint's first batch in the lake.
+
+    A new checkpoint counts its batches from 0 again; they must not take the folders that
+    batches of an earlier one filled. The number is stored with the checkpoint.
+    """
+    path = f"{checkpoint.rstrip('/')}/first_batch"
+    stored = read_or_none(spark, path, "text")
+    if stored is None:
+        manifest = read_manifest(spark, lake_root, dataset)
+        is_new = read_or_none(spark, f"{checkpoint.rstrip('/')}/offsets", "text") is None
+        last = manifest.agg(F.max(BATCH)).first()[0] if manifest is not None and is_new else None
+        first = 0 if last is None else int(last) + 1
+        spark.createDataFrame([(str(first),)], "value string").write.text(path)
+        return first
+    return int(stored.first()[0])
+
+
 def _manifest_root(lake_root: str, dataset: str) -> str:
     return f"{lake_root.rstrip('/')}/_manifest/{dataset}"
 
@@ -64,12 +90,12 @@ def _load_batch(spark: SparkSession, files: DataFrame, batch_id: int, landing: s
         ).write.mode("overwrite").parquet(manifest_out)
         return
     by_path = spark.createDataFrame(
-        [(r.path, r.file_path, r.landed_at) for r in new],
+        [(re.sub("^file:/+", "file:/", r.path), r.file_path, r.landed_at) for r in new],
         "path string, file_path string, landed_at timestamp_ntz",
     )
     lines = read_lines(spark, [r.path for r in new])
     text = F.regexp_replace("text", r"\r$", "")
-    data = lines.select("file", "line_number", text.alias("line")).filter(
+    data = lines.select(_plain("file").alias("file"), "line_number", text.alias("line")).filter(
         (F.col("line_number") > 1) & (F.col("line") != "")
     )
     data = data.join(bounded_broadcast(by_path.withColumnRenamed("path", "file")), "file")
@@ -78,12 +104,19 @@ def _load_batch(spark: SparkSession, files: DataFrame, batch_id: int, landing: s
         C.file_month(F.regexp_extract("file_path", r"([^/]+)$", 1)).alias("source_month"),
     )
     data.write.mode("overwrite").partitionBy("source_month").parquet(lines_out)
-    written = spark.read.parquet(lines_out).groupBy("file_path").agg(F.count(F.lit(1)).alias("n_rows"))
+    # A batch of header-only files leaves no data file to take a schema from.
+    written = spark.read.schema("file_path string").parquet(lines_out).groupBy("file_path").agg(F.count(F.lit(1)).alias("n_rows"))
     manifest = by_path.join(written, "file_path", "left").select(
         "file_path", "landed_at",
         C.file_month(F.regexp_extract("file_path", r"([^/]+)$", 1)).alias("source_month"),
         F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
     )
+    empty = {r.file_path for r in manifest.filter("n_rows = 0").select("file_path").collect()}
+    unread = [r.path for r in new if r.file_path in empty]
+    if unread and read_lines(spark, unread).filter(
+        (F.col("line_number") > 1) & (F.regexp_replace("text", r"\r$", "") != "")
+    ).head(1):
+        raise RuntimeError(f"data lines of these files did not reach the lake: {unread}")
     manifest.write.mode("overwrite").parquet(manifest_out)
 
 
@@ -114,9 +147,10 @@ def catch_up(
         .load(landing)
         .select("path", "modificationTime")
     )
+    first = _first_batch(spark, lake_root, dataset, checkpoint)
     query = (
         files.writeStream.foreachBatch(
-            lambda df, batch_id: _load_batch(spark, df, batch_id, landing, lake_root, dataset)
+            lambda df, batch_id: _load_batch(spark, df, first + batch_id, landing, lake_root, dataset)
         )
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -125,7 +159,7 @@ def catch_up(
     query.awaitTermination()
     progress = query.lastProgress
     root = _manifest_root(lake_root, dataset)
-    if should_compact(spark, root, progress["batchId"] if progress else None, compact_every):
+    if should_compact(spark, root, first + progress["batchId"] if progress else None, compact_every):
         current = read_manifest(spark, lake_root, dataset)
         upto = current.agg(F.max(BATCH)).first()[0]
         if upto is not None and latest_snapshot(spark, root)[0] < upto:

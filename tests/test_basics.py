@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, is_sorted_desc_nulls_first, plan_text, rows_of, sql_rows
+from comparisons import assert_same_rows, is_sorted_desc_nulls_first, plan_text, rows_of, sql_rows
 from meterline.functions import columns as C
 from meterline.operators import relational as R
 from meterline.plans import basics as B

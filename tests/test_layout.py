@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, plan_text, rows_of, sql_rows
+from comparisons import assert_same_rows, plan_text, rows_of, sql_rows
 from meterline.plans import layout as L
 from meterline.plans import questions as Q
 from meterline.sinks.tables import write_table

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_same_rows, rows_of, sql_rows
+from comparisons import assert_same_rows, rows_of, sql_rows
 from meterline.operators.checks import Check, run_checks
 from meterline.plans import models as M
 

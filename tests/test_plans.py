@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import plan_text
+from comparisons import plan_text
 from meterline.__main__ import jobs
 
 UNWANTED = ["Expand", "CartesianProduct", "BroadcastNestedLoopJoin", "SortMergeJoin", "SortAggregate"]

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, is_sorted_desc_nulls_first, rows_of, sql_rows
+from comparisons import assert_same_rows, is_sorted_desc_nulls_first, rows_of, sql_rows
 from meterline.plans import questions as Q
 
 CASES = [
@@ -80,7 +80,7 @@ def test_routes_named_keep_every_route(spark, small):
 
 
 def test_filters_and_columns_reach_the_scan(spark, small):
-    from conftest import plan_text
+    from comparisons import plan_text
 
     plan = plan_text(Q.run_trips_on_day(spark, small))
     scan = plan.split("Scan parquet")[-1]
@@ -90,7 +90,7 @@ def test_filters_and_columns_reach_the_scan(spark, small):
 
 
 def test_aggregation_combines_before_the_shuffle(spark, small):
-    from conftest import plan_text
+    from comparisons import plan_text
 
     plan = plan_text(Q.run_priciest_routes(spark, small))
     assert plan.count("HashAggregate") >= 2
@@ -98,7 +98,7 @@ def test_aggregation_combines_before_the_shuffle(spark, small):
 
 
 def test_year_summary_on_the_lake_reads_only_its_months(spark, small, scratch_dir):
-    from conftest import plan_text
+    from comparisons import plan_text
     from meterline.functions.columns import file_month
     from meterline.sinks import lake
 

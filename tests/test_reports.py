@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, rows_of, sql_rows
+from comparisons import assert_same_rows, rows_of, sql_rows
 from meterline.plans import reports as P
 
 CASES = [
