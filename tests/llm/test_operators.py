@@ -189,6 +189,17 @@ def test_text_likelihood(docs, rows):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+def test_held_out_texts_are_likelier_than_by_word_shares(spark):
+    draw = random.Random(3)
+    words = {lang: ["".join(draw.choices(letters, k=5)) for _ in range(200)] for lang, letters in
+             [("aa", "abcde"), ("bb", "vwxyz"), (None, "mnopq")]}
+    rows = [(i, " ".join(draw.choices(words[lang], k=40)), lang) for i in range(120) for lang in words]
+    rows = [(n, *row[1:]) for n, row in enumerate(rows)]
+    scored = text_likelihood.score_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    held_out = scored.where("held_out").collect()
+    assert held_out and all(r.score > r.base_score for r in held_out)
+
+
 @pytest.mark.parametrize("operator", [
     quality_rules.evaluate_rules, repeated_passages.find_repeats, similar_documents.link_similar,
     text_likelihood.score_texts,
