@@ -3,25 +3,28 @@
 Each piece that the split pattern cuts is merged on its own. A segment tree over the
 piece's byte positions keeps the leftmost pair of lowest rank at its root; a merge
 changes the ranks of the merged position and its live neighbours only, each a
-logarithmic update, so even a piece of a million bytes takes O(n log n).
+logarithmic update, so even a piece of a million bytes takes O(n log n). Short pieces
+that are new to a worker are merged side by side, each with a tree of its own.
 """
 
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm.texts import SPLIT_PATTERN, documents, tokenizer_file, whole_text
+from meterline.llm.texts import documents, split_pieces, tokenizer_file, whole_text
 
 # Pieces whose ids a Python worker remembers, and the longest one it keeps.
 REMEMBERED_PIECES = 700_000
 LONGEST_REMEMBERED = 64
+PIECES_AT_ONCE = 200_000  # pieces of texts that are looked up together
+TREE_CELLS = 1 << 18  # size of the trees that are merged side by side
 
 
 def read_ranks(vocabulary: bytes) -> dict[bytes, int]:
@@ -81,33 +84,121 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class PieceIds(dict):
-    """Packed 32-bit ids per piece, worked out when a piece is first asked for."""
+class PairRanks:
+    """The rank of the token that two neighbouring tokens make, for arrays of ids."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
-        self.ranks = ranks
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = np.array(merge_piece(piece.encode("utf-8"), self.ranks), np.int32).tobytes()
-        if len(piece) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED_PIECES:
-                self.clear()
-            self[piece] = packed
-        return packed
+        made = {}
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    made[left << 32 | right] = rank
+        self.never = max(ranks.values(), default=0) + 1
+        self.bytes = np.array([ranks.get(bytes([b]), -1) for b in range(256)])
+        self.pairs = np.array(sorted(made) + [1 << 62])
+        self.ranks = np.array([made[pair] for pair in self.pairs[:-1].tolist()] + [self.never])
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left << 32 | right
+        at = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[at] == pairs, self.ranks[at], self.never)
+
+
+def merge_side_by_side(pieces: list[bytes], width: int, rank_of: PairRanks) -> list[bytes]:
+    """Packed ids of pieces of at most ``width`` bytes (a power of two), merged as by
+    ``merge_piece``: every step takes the root of each piece's tree."""
+    count, never = len(pieces), rank_of.never * width
+    size = np.fromiter(map(len, pieces), np.int64, count)
+    text = np.frombuffer(b"".join(piece.ljust(width, b"\0") for piece in pieces), np.uint8)
+    # One spare position before and after each piece stands for "no neighbour".
+    row = width + 2
+    token = np.full((count, row), -1)
+    token[:, 1:-1] = np.where(np.arange(width) < size[:, None], rank_of.bytes[text].reshape(count, width), -1)
+    after = np.tile(np.arange(1, row + 1), count)
+    before = np.tile(np.arange(-1, row - 1), count)
+    tree = np.full((count, 2 * width), never)
+    tree[:, width:] = rank_of(token[:, 1:-1], token[:, 2:]) * width + np.arange(width)
+    for low in (width >> level for level in range(1, width.bit_length())):
+        tree[:, low : 2 * low] = np.minimum(tree[:, 2 * low : 4 * low : 2], tree[:, 2 * low + 1 : 4 * low : 2])
+    token, tree = token.reshape(-1), tree.reshape(-1)
+    live = np.arange(count)
+    while True:
+        root = tree[live * 2 * width + 1]
+        live, root = live[root < never], root[root < never]
+        if not len(live):
+            break
+        first, trees = live * row, live * 2 * width
+        at = root % width + 1
+        gone = after[first + at]
+        stop, previous = after[first + gone], before[first + at]
+        token[first + at], token[first + gone] = root // width, -1
+        after[first + at], before[first + stop] = stop, at
+        merged = token[first + at]
+        changes = (
+            (gone, np.full(len(live), never)),
+            (at, rank_of(merged, token[first + stop]) * width + at - 1),
+            (np.maximum(previous, 1), np.where(
+                previous > 0, rank_of(token[first + previous], merged) * width + previous - 1, -1
+            )),
+        )
+        for position, key in changes:
+            node = position - 1 + width
+            tree[trees + node] = np.where(key < 0, tree[trees + node], key)
+            while node[0] > 1:
+                node = node >> 1
+                tree[trees + node] = np.minimum(tree[trees + 2 * node], tree[trees + 2 * node + 1])
+    found = token.reshape(count, row) >= 0
+    packed = token.reshape(count, row)[found].astype("<i4").tobytes()
+    ends = (4 * np.cumsum(found.sum(axis=1))).tolist()
+    return [packed[start:end] for start, end in zip([0, *ends], ends)]
 
 
 class Codec:
-    """Texts to packed ids, and ids to bytes."""
+    """Texts to packed 32-bit ids, and ids to bytes. Ids of short pieces are remembered."""
 
     def __init__(self, vocabulary: bytes):
-        ranks = read_ranks(vocabulary)
-        self.packed = PieceIds(ranks)
-        self.pieces = regex.compile(SPLIT_PATTERN).findall
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.ranks = read_ranks(vocabulary)
+        self.pair_ranks = PairRanks(self.ranks)
+        self.packed: dict[str, bytes] = {}
+        self.tokens = {rank: token for token, rank in self.ranks.items()}
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Packed ids of each text in turn."""
+        waiting, held = [], 0
+        for text in texts:
+            waiting.append(split_pieces(text))
+            held += len(waiting[-1])
+            if held >= PIECES_AT_ONCE:
+                yield from self._pack(waiting)
+                waiting, held = [], 0
+        yield from self._pack(waiting)
+
+    def _pack(self, texts: list[list[str]]) -> list[bytes]:
+        if len(self.packed) >= REMEMBERED_PIECES:
+            self.packed.clear()
+        new = list(set().union(*texts).difference(self.packed))
+        self._merge(new)
+        packed = [b"".join(map(self.packed.__getitem__, pieces)) for pieces in texts]
+        for piece in new:
+            if len(piece) > LONGEST_REMEMBERED:
+                del self.packed[piece]
+        return packed
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.packed.__getitem__, self.pieces(text)))
+    def _merge(self, pieces: list[str]) -> None:
+        by_width: dict[int, list[str]] = {}
+        for piece in pieces:
+            text = piece.encode("utf-8")
+            if text in self.ranks or len(text) > LONGEST_REMEMBERED:
+                self.packed[piece] = np.array(merge_piece(text, self.ranks), "<i4").tobytes()
+            else:
+                by_width.setdefault(1 << (len(text) - 1).bit_length(), []).append(piece)
+        for width, alike in by_width.items():
+            step = TREE_CELLS // width
+            for i in range(0, len(alike), step):
+                part = alike[i : i + step]
+                texts = [piece.encode("utf-8") for piece in part]
+                self.packed.update(zip(part, merge_side_by_side(texts, width, self.pair_ranks)))
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -124,7 +215,7 @@ def encode(text: Column, vocabulary: bytes) -> Column:
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         codec = _codec(vocabulary)
-        packed = [codec.encode(t.as_py()) for t in texts]
+        packed = list(codec.encode(t.as_py() for t in texts))
         ends = np.cumsum([0, *map(len, packed)]) // 4
         values = pa.py_buffer(b"".join(packed))
         return pa.ListArray.from_arrays(

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,18 @@ SPACES = r"[\x20\x09-\x0D]+"
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+# The same for texts of ASCII characters alone, which the standard library cuts faster.
+ASCII_SPLIT_PATTERN = (
+    r" ?[A-Za-z]++| ?[0-9]++|'(?:[stmd]|re|ve|ll)| ?[^\t-\r A-Za-z0-9]++"
+    r"|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
+)
+_pieces = regex.compile(SPLIT_PATTERN).findall
+_ascii_pieces = re.compile(ASCII_SPLIT_PATTERN).findall
+
+
+def split_pieces(text: str) -> list[str]:
+    """The pieces of a text that byte-level BPE merges one by one."""
+    return _ascii_pieces(text) if text.isascii() else _pieces(text)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
