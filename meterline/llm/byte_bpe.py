@@ -161,7 +161,9 @@ class Codec:
         self.ranks = read_ranks(vocabulary)
         self.pair_ranks = PairRanks(self.ranks)
         self.packed: dict[str, bytes] = {}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.tokens = np.full(self.pair_ranks.never, None, object)
+        for token, rank in self.ranks.items():
+            self.tokens[rank] = token
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Packed ids of each text in turn."""
@@ -200,8 +202,8 @@ class Codec:
                 texts = [piece.encode("utf-8") for piece in part]
                 self.packed.update(zip(part, merge_side_by_side(texts, width, self.pair_ranks)))
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(self.tokens[ids].tolist())
 
 
 @lru_cache(maxsize=2)
@@ -232,7 +234,11 @@ def decode(ids: Column, vocabulary: bytes) -> Column:
     @F.arrow_udf("binary")
     def texts(batch: pa.Array) -> pa.Array:
         codec = _codec(vocabulary)
-        return pa.array([None if i is None else codec.decode(i) for i in batch.to_pylist()], pa.binary())
+        values, ends = batch.values.to_numpy(zero_copy_only=False), batch.offsets.to_pylist()
+        return pa.array([
+            codec.decode(values[start:end]) if known else None
+            for start, end, known in zip(ends, ends[1:], batch.is_valid().to_pylist())
+        ], pa.binary())
 
     return texts(ids)
 
