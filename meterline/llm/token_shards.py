@@ -9,10 +9,10 @@ without the rest. Rules never reach across documents.
 
 from __future__ import annotations
 
-import re
 import struct
 import unicodedata
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from meterline.llm.files import locate
-from meterline.llm.texts import WORD, byte_symbols, documents, tokenizer_file, whole_text
+from meterline.llm.texts import byte_symbols, documents, tokenizer_file, whole_text
 from meterline.session import run_folder
 
 SHARD_IDS = 2_000_000  # a shard is closed once it holds this many ids
@@ -37,7 +37,7 @@ _HEADER = struct.Struct("<4sIQQQ")  # name, alphabet, documents, rules, symbols
 
 
 class WordIds(dict):
-    """Packed 32-bit ids per word, encoded when a word is first asked for.
+    """Packed 32-bit ids per UTF-8 word, encoded when a word is first asked for.
 
     The tokenizer drops white space, so a text's ids are those of its words in turn.
     """
@@ -46,26 +46,23 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer, self.letters = tokenizer, dict(enumerate(byte_symbols()))
 
-    def __missing__(self, word: str) -> bytes:
-        if len(word) > 1 and word[-1] in ".," and word[-2].isalpha():
-            packed = self[word[:-1]] + self[word[-1]]  # letters and marks never share a token
-        elif "A" <= word[0] <= "Z" and word.isalpha():
-            packed = self[word[0].lower() + word[1:]]
-        elif word.isalpha() and word == word.lower() and unicodedata.is_normalized("NFC", word):
-            letters = word.encode("utf-8").decode("latin-1").translate(self.letters)
-            packed = self.pack([t.id for t in self.tokenizer.model.tokenize(letters)])
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode("utf-8")
+        if len(text) > 1 and text[-1] in ".," and text[-2].isalpha():
+            packed = self[word[:-1]] + self[word[-1:]]  # letters and marks never share a token
+        elif "A" <= text[0] <= "Z" and text.isalpha():
+            packed = self[word[:1].lower() + word[1:]]
+        elif text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):
+            letters = text if text.isascii() else word.decode("latin-1").translate(self.letters)
+            packed = array("I", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
         else:
-            packed = self.pack(self.tokenizer.encode(word, add_special_tokens=False).ids)
+            packed = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if len(word) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED_WORDS:
                 self.clear()
             self[word] = packed
         return packed
 
-    @staticmethod
-    def pack(ids: list[int]) -> bytes:
-        return np.array(ids, "<u4").tobytes()
-
 
 @lru_cache(maxsize=1)
 def _word_ids(vocabulary: bytes) -> WordIds:
@@ -98,7 +95,7 @@ def frequent_pairs(symbols: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarra
 
 def compress(ids: np.ndarray, alphabet: int, end: int) -> tuple[np.ndarray, np.ndarray]:
     """Re-Pair: the remaining symbols, and the rules (symbol ``alphabet + i`` is rule ``i``)."""
-    symbols, rules = ids.astype(np.int64), [np.zeros((0, 2), np.int64)]
+    symbols, rules = ids.astype(np.int32), [np.zeros((0, 2), np.int64)]
     following = alphabet
     while len(symbols) > 1:
         left, right, place = frequent_pairs(symbols, end)
@@ -106,12 +103,13 @@ def compress(ids: np.ndarray, alphabet: int, end: int) -> tuple[np.ndarray, np.n
             break
         rules.append(np.stack([left, right], axis=1))
         # Pairs may overlap: in a run of neighbouring ones, every second is replaced.
-        found = place >= 0
-        starts = np.where(found & ~np.concatenate([[False], found[:-1]]), np.arange(len(found)), 0)
-        found &= (np.arange(len(found)) - np.maximum.accumulate(starts)) % 2 == 0
-        at = np.flatnonzero(found)
+        at = np.flatnonzero(place >= 0)
+        starts = np.where(np.diff(at, prepend=-2) > 1, at, 0)
+        at = at[(at - np.maximum.accumulate(starts)) % 2 == 0]
         symbols[at] = following + place[at]
-        symbols = np.delete(symbols, at + 1)
+        left_over = np.ones(len(symbols), bool)
+        left_over[at + 1] = False
+        symbols = symbols[left_over]
         following += len(left)
     return symbols, np.concatenate(rules)
 
@@ -194,7 +192,7 @@ def write_shards(
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, ids_of = re.compile(WORD).findall, _word_ids(vocabulary).__getitem__
+        ids_of = _word_ids(vocabulary).__getitem__
         store, folder = locate(path)
         store.create_dir(folder, recursive=True)
         closing, part = np.array([end], "<u4").tobytes(), TaskContext.get().partitionId()
@@ -209,9 +207,10 @@ def write_shards(
             return pa.RecordBatch.from_pylist([row])
 
         for batch in batches:
-            for own, body in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for own, body in zip(batch.column(0).to_pylist(), batch.column(1)):
                 keys.append(own)
-                packed.append(b"".join(map(ids_of, words(body))) + closing)
+                # Bytes are split at the six ASCII white space characters alone.
+                packed.append(b"".join(map(ids_of, body.as_buffer().to_pybytes().split())) + closing)
                 held += len(packed[-1]) // 4
                 if held >= SHARD_IDS:
                     yield close()
