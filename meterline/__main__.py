@@ -1,6 +1,7 @@
 """Command line: run a job or a load from a shell or ``spark-submit``.
 
     python -m meterline run trips_on_day --tables /data/trips --output /out/q1
+    python -m meterline build fact_fhv_trips --tables /data/trips --full-run
     python -m meterline ingest-csv --csv /in/yellow.csv --dataset yellow \\
         --jdbc-url jdbc:postgresql://db/ny_taxi --table yellow_taxi_data
     python -m meterline backfill --src /landing/fhv --lake /lake --dataset fhv \\
@@ -22,6 +23,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.plans import loads
+from meterline.plans.models import MODEL_GRAPH, build_chosen_model
 from meterline.schemas import DATASET_SCHEMA, PICKUP_COLUMN, ZONES, with_source_file
 from meterline.session import configure
 from meterline.streaming.catch_up import catch_up
@@ -49,6 +51,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", help="job name, e.g. trips_on_day")
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet")
 
+    build = sub.add_parser("build", help="build one model and the models it needs")
+    build.add_argument("model", choices=sorted(MODEL_GRAPH))
+    build.add_argument("--tables", required=True, help="folder holding <table>.parquet")
+    build.add_argument("--full-run", action="store_true",
+                       help="stage all FHV trips; a test run stages 100 at most")
+
     ingest = sub.add_parser("ingest-csv", help="load one trip CSV into a database table")
     ingest.add_argument("--csv", required=True)
     ingest.add_argument("--dataset", choices=sorted(DATASET_SCHEMA), required=True)
@@ -83,7 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     zones.add_argument("--lake", required=True)
     zones.add_argument("--table", required=True)
 
-    for sp in (run, ingest, backfill, audit, catch, zones):
+    for sp in (run, build, ingest, backfill, audit, catch, zones):
         sp.add_argument("--output", help="write the result as Parquet to this new folder")
         sp.add_argument("--show", type=int, default=20, help="rows to print without --output")
     return p
@@ -97,6 +105,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         if args.job not in registry:
             raise SystemExit(f"unknown job {args.job!r}; known: {', '.join(sorted(registry))}")
         result = registry[args.job](spark, args.tables)
+    elif args.command == "build":
+        result = build_chosen_model(spark, args.tables, args.model, is_test_run=not args.full_run)
     elif args.command == "ingest-csv":
         schema = DATASET_SCHEMA[args.dataset]
         schema = with_source_file(schema) if args.with_source_file else schema

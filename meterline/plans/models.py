@@ -20,7 +20,7 @@ from meterline.operators import relational as R
 from meterline.operators.checks import Check, not_null, relationships, run_checks, unique
 from meterline.plans.basics import ZONE_ATTRS, known_zones
 from meterline.session import work_dir
-from meterline.sinks.tables import materialize, write_table
+from meterline.sinks.tables import create_view, materialize, quote_name, write_table
 
 STAGED_FHV_COLUMNS = [
     "pickup_locationid", "dropoff_locationid", "pickup_datetime", "dropoff_datetime",
@@ -58,6 +58,25 @@ def stage_fhv(fhv: DataFrame, year: int = 2019, is_test_run: bool = True) -> Dat
     return R.dev_limit(staged, is_test_run)
 
 
+def create_staged_fhv_view(
+    spark: SparkSession, source: str, name: str, year: int = 2019, is_test_run: bool = True
+) -> None:
+    """Keep the FHV staging model as a lasting view over the catalog table ``source``.
+
+    Every session reads it by name, also after this one has ended, and sees the rows that
+    ``source`` holds by then. Making it again replaces it. A test run shows 100 rows at most.
+    """
+    create_view(spark, name, f"""
+        SELECT CAST(PULocationID AS BIGINT) AS pickup_locationid,
+               CAST(DOLocationID AS BIGINT) AS dropoff_locationid,
+               pickup_datetime, dropoff_datetime, CAST(SR_Flag AS BIGINT) AS sr_flag,
+               dispatching_base_num
+        FROM {quote_name(source)}
+        WHERE pickup_datetime >= TIMESTAMP_NTZ '{year}-01-01 00:00:00'
+          AND pickup_datetime < TIMESTAMP_NTZ '{year + 1}-01-01 00:00:00'
+        {"LIMIT 100" if is_test_run else ""}""")
+
+
 STG_FHV_TRIPS_SQL = """
 SELECT PULocationID AS pickup_locationid, DOLocationID AS dropoff_locationid,
        pickup_datetime, dropoff_datetime, SR_Flag AS sr_flag, dispatching_base_num
@@ -406,9 +425,14 @@ MODEL_GRAPH = {
     "stg_fhv_trips": (),
     "dim_zones": ("taxi_zone_lookup",),
     "fact_trips": ("taxi_zone_lookup",),
+    "fact_fhv_trips": ("stg_fhv_trips", "dim_zones"),
     "checks": ("stg_fhv_trips", "taxi_zone_lookup"),
 }
-BUILD_ORDER = ["taxi_zone_lookup", "stg_fhv_trips", "dim_zones", "fact_trips", "checks"]
+MODEL_KINDS = {
+    "taxi_zone_lookup": "seed", "stg_fhv_trips": "view", "dim_zones": "table",
+    "fact_trips": "table", "fact_fhv_trips": "table", "checks": "checks",
+}
+WHOLE_BUILD = ("stg_fhv_trips", "dim_zones", "fact_trips", "checks")
 
 
 def _with_upstream(selected: Iterable[str]) -> set[str]:
@@ -423,29 +447,29 @@ def _with_upstream(selected: Iterable[str]) -> set[str]:
     return seen
 
 
-def build(
+def build_models(
     spark: SparkSession,
     zone_seed: DataFrame,
     fhv: DataFrame,
     green: DataFrame,
     yellow: DataFrame,
     root: str,
-    select: Iterable[str] | None = None,
+    select: Iterable[str] = WHOLE_BUILD,
     is_test_run: bool = True,
     year: int = 2019,
     relationships_only: bool = True,
-) -> DataFrame | None:
-    """Build the modelled layer in order and return the check report.
-
-    Seeds the zone lookup as table ``taxi_zone_lookup``, keeps
-    ``stg_fhv_trips`` as a view, stores ``dim_zones`` and ``fact_trips`` as
-    tables under ``root``, then runs the staging model's checks. ``select``
-    builds only the named models and what they read. Rebuilding replaces
-    earlier results. Returns None when the checks were not selected.
+) -> dict[str, DataFrame]:
+    """Build the selected models and all that they read, in order, and return them by name.
+
+    The zone lookup is seeded as table ``taxi_zone_lookup``, ``stg_fhv_trips``
+    is a view, ``dim_zones`` and the facts are tables under ``root``, and
+    ``checks`` is the report of the staging model's checks. An unknown name
+    fails before anything is built. Rebuilding replaces earlier results;
+    models that are not needed stay as they are.
     """
-    wanted = _with_upstream(select) if select is not None else set(BUILD_ORDER)
+    wanted = _with_upstream(select)
     built: dict[str, DataFrame] = {}
-    for name in BUILD_ORDER:
+    for name in MODEL_GRAPH:
         if name not in wanted:
             continue
         if name == "taxi_zone_lookup":
@@ -460,22 +484,55 @@ def build(
                               built["taxi_zone_lookup"])
             built[name] = materialize(fact, "fact_trips", "table", root, FACT_DOCS["comment"],
                                       FACT_DOCS["columns"])
+        elif name == "fact_fhv_trips":
+            zones = built["dim_zones"].toDF("LocationID", "Borough", "Zone")
+            built[name] = materialize(fact_fhv(built["stg_fhv_trips"], zones), "fact_fhv_trips", "table",
+                                      root, FHV_FACT_DOCS["comment"], FHV_FACT_DOCS["columns"])
         elif name == "checks":
             built[name] = run_checks(
                 built["stg_fhv_trips"], "stg_fhv_trips",
                 staged_fhv_checks(built["taxi_zone_lookup"], relationships_only),
             )
-    return built.get("checks")
+    return built
 
 
-def run_build_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Build every model in order (full run) and return the relationship checks."""
-    return build(
+def _build_stored(
+    spark: SparkSession, folder: str, select: Iterable[str], is_test_run: bool
+) -> dict[str, DataFrame]:
+    return build_models(
         spark,
         tables.zones(spark, folder),
         tables.trips(spark, folder, "fhv"),
         tables.trips(spark, folder, "green"),
         tables.trips(spark, folder, "yellow"),
-        root=f"{work_dir(spark)}/models",
-        is_test_run=False,
+        f"{work_dir(spark)}/models",
+        select,
+        is_test_run,
     )
+
+
+def run_build_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the whole layer in order (full run) and return the relationship checks."""
+    return _build_stored(spark, folder, WHOLE_BUILD, is_test_run=False)["checks"]
+
+
+def build_chosen_model(
+    spark: SparkSession, folder: str, model: str, is_test_run: bool = True
+) -> DataFrame:
+    """Build one model with the models it needs; report ``model, kind, n_rows`` of each."""
+    built = _build_stored(spark, folder, [model], is_test_run)
+    report = [(name, MODEL_KINDS[name], rows.count()) for name, rows in built.items()]
+    return spark.createDataFrame(report, "model string, kind string, n_rows long")
+
+
+def run_build_chosen_model(spark: SparkSession, folder: str) -> DataFrame:
+    """A full run of the FHV trip fact and the models it needs, with their row counts."""
+    return build_chosen_model(spark, folder, "fact_fhv_trips", is_test_run=False)
+
+
+BUILD_CHOSEN_MODEL_SQL = f"""
+SELECT 'taxi_zone_lookup' AS model, 'seed' AS kind, (SELECT count(*) FROM taxi_zones) AS n_rows
+UNION ALL SELECT 'stg_fhv_trips', 'view', (SELECT count(*) FROM ({STG_FHV_TRIPS_SQL}) s)
+UNION ALL SELECT 'dim_zones', 'table', (SELECT count(*) FROM taxi_zones)
+UNION ALL SELECT 'fact_fhv_trips', 'table', (SELECT count(*) FROM ({FACT_FHV_TRIPS_SQL}) f)
+"""

@@ -175,6 +175,11 @@ def describe(
         spark.sql(f"ALTER TABLE {quote_name(name)} ALTER COLUMN `{column}` COMMENT {sql_string(text)}")
 
 
+def create_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create or replace a lasting view from SQL over catalog tables, known to all sessions."""
+    spark.sql(f"CREATE OR REPLACE VIEW {quote_name(name)} AS {query}")
+
+
 def materialize(
     df: DataFrame,
     name: str,
@@ -185,8 +190,8 @@ def materialize(
 ) -> DataFrame:
     """Keep a model as a ``view`` (recomputed on every read) or a ``table``.
 
-    A view is a session view over the model's plan, so it sees rows added to
-    its sources without a rebuild. A table is written once under ``root``
+    A view is a session view over the model's plan (:func:`create_view` makes
+    lasting ones), so it is recomputed without a rebuild. A table is written once under ``root``
     and replaced by the next build.
     """
     spark = df.sparkSession

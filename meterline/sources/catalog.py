@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from meterline.sinks.tables import quote_name, register_table, sql_string, write_table
+from meterline.sinks.tables import create_view, quote_name, register_table, sql_string, write_table
 from meterline.sources.csv import read_csv
 
 
@@ -36,6 +36,25 @@ def register_external(
     return register_table(spark, name, location, fmt=fmt, schema=schema, options=opts)
 
 
+def register_locations(
+    spark: SparkSession, name: str, fmt: str, locations: Sequence[str], schema: T.StructType
+) -> DataFrame:
+    """Create or replace ``name`` over files in unrelated places, copying nothing.
+
+    A location is a folder and a pattern of file names, as in ``/feeds/a/green_*.csv``.
+    Each becomes an external table ``<name>_part_<i>``, and ``name`` is a lasting view
+    that stacks them in any order; one that matches no file adds no rows. Read it with
+    :func:`read_table` to see files added since.
+    """
+    parts = []
+    for i, location in enumerate(locations):
+        folder, pattern = location.rsplit("/", 1)
+        parts.append(f"{name}_part_{i}")
+        register_external(spark, parts[-1], fmt, folder, schema, glob_filter=pattern)
+    create_view(spark, name, " UNION ALL ".join(f"SELECT * FROM {quote_name(part)}" for part in parts))
+    return spark.table(name)
+
+
 def ensure_database(spark: SparkSession, name: str, location: str) -> None:
     """Create database ``name`` stored at ``location`` unless it exists."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(name)} LOCATION {sql_string(location)}")

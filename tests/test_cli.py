@@ -57,3 +57,10 @@ def test_audit_and_zone_ingest_from_the_command_line(spark, scratch_dir):
         fh.write("LocationID,Borough,Zone,service_zone\n1,A,B,C\n")
     with pytest.raises(ValueError):
         main(["ingest-zones", "--csv", zones, "--lake", os.path.join(scratch_dir, "zl"), "--table", "z"], spark=spark)
+
+
+def test_build_one_model_as_a_test_run(spark, small):
+    built = main(["build", "fact_fhv_trips", "--tables", small], spark=spark)
+    rows = {r.model: r.n_rows for r in built.collect()}
+    assert set(rows) == {"taxi_zone_lookup", "stg_fhv_trips", "dim_zones", "fact_fhv_trips"}
+    assert rows["stg_fhv_trips"] == 100

@@ -86,12 +86,12 @@ def test_report_grades(spark):
 def test_build_single_model_with_upstream(spark, tiny, scratch_dir):
     from meterline import tables
 
-    out = M.build(
+    out = M.build_models(
         spark, tables.zones(spark, tiny), tables.trips(spark, tiny, "fhv"),
         tables.trips(spark, tiny, "green"), tables.trips(spark, tiny, "yellow"),
         root=scratch_dir, select=["dim_zones"], is_test_run=False,
     )
-    assert out is None
+    assert set(out) == {"taxi_zone_lookup", "dim_zones"}
     assert spark.table("dim_zones").count() == 265
     assert spark.table("taxi_zone_lookup").count() == 265
 
@@ -99,7 +99,7 @@ def test_build_single_model_with_upstream(spark, tiny, scratch_dir):
 def test_table_comments(spark, tiny, scratch_dir):
     from meterline import tables
 
-    M.build(
+    M.build_models(
         spark, tables.zones(spark, tiny), tables.trips(spark, tiny, "fhv"),
         tables.trips(spark, tiny, "green"), tables.trips(spark, tiny, "yellow"),
         root=scratch_dir, select=["dim_zones"],
@@ -123,3 +123,26 @@ def test_fact_carries_descriptions(spark, tiny):
     M.run_fact_trips(spark, tiny)
     described = {r.col_name: r.comment for r in spark.sql("DESCRIBE TABLE fact_trips").collect()}
     assert described["service_type"] == "Green or Yellow."
+
+
+def test_unknown_model_builds_nothing(spark, tiny):
+    with pytest.raises(ValueError):
+        M.build_chosen_model(spark, tiny, "no_such_model")
+
+
+def test_chosen_model_matches_sql(spark, small):
+    assert_same_rows(rows_of(M.run_build_chosen_model(spark, small)), sql_rows(small, M.BUILD_CHOSEN_MODEL_SQL))
+
+
+def test_lasting_view_shows_new_rows_to_other_sessions(spark, tiny, scratch_dir):
+    from meterline import tables
+    from meterline.sinks.tables import write_table
+
+    fhv = tables.trips(spark, tiny, "fhv")
+    write_table(fhv.limit(0), "view_source", scratch_dir)
+    M.create_staged_fhv_view(spark, "view_source", "staged_view", is_test_run=False)
+    assert spark.sql("SELECT * FROM staged_view").count() == 0
+    fhv.write.insertInto("view_source")
+    expected = sql_rows(tiny, M.STG_FHV_TRIPS_SQL)
+    assert_same_rows(rows_of(spark.sql("SELECT * FROM staged_view")), expected)
+    assert_same_rows(rows_of(spark.newSession().sql("SELECT * FROM staged_view")), expected)

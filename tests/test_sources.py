@@ -172,3 +172,22 @@ def test_jdbc_parallel_read(spark):
     back = jdbc.read_jdbc(spark, url, "numbers_t", "id", 0, 1000, num_partitions=5)
     assert back.rdd.getNumPartitions() == 5
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+
+
+def test_one_table_over_separate_locations(spark, scratch_dir):
+    from meterline.schemas import STATIONS
+    from meterline.sources.catalog import read_table, register_locations
+
+    folders = [os.path.join(scratch_dir, name) for name in ("one", "two feeds", "none")]
+    for i, folder in enumerate(folders):
+        os.makedirs(folder)
+        if i < 2:
+            for name in ("a_1.csv", "b_1.csv"):
+                with open(os.path.join(folder, name), "w") as out:
+                    out.write(f"station_id,name\n{i},{name}\n")
+    places = [f"{folders[0]}/a_*.csv", f"{folders[1]}/b_*.csv", f"{folders[2]}/*.csv"]
+    register_locations(spark, "stations_everywhere", "csv", places, STATIONS)
+    assert {tuple(r) for r in read_table(spark, "stations_everywhere").collect()} == {(0, "a_1.csv"), (1, "b_1.csv")}
+    with open(os.path.join(folders[2], "late.csv"), "w") as out:
+        out.write("station_id,name\n2,late\n")
+    assert read_table(spark, "stations_everywhere").count() == 3
