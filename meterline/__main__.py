@@ -74,7 +74,8 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--first", required=True)
     backfill.add_argument("--last", required=True)
 
-    audit = sub.add_parser("audit", help="audit delivered FHV files and load clean months")
+    audit = sub.add_parser("audit", help="audit delivered monthly files and load clean months")
+    audit.add_argument("--dataset", choices=sorted(DATASET_SCHEMA), default="fhv")
     audit.add_argument("--landing", required=True)
     audit.add_argument("--lake", required=True)
     audit.add_argument("--first", required=True)
@@ -117,7 +118,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result = loads.backfill(spark, args.src, args.lake, args.dataset, args.first, args.last,
                                 DATASET_SCHEMA[args.dataset])
     elif args.command == "audit":
-        result = loads.audit_backfill(spark, args.landing, args.lake, args.first, args.last)
+        result = loads.audit_backfill(spark, args.landing, args.lake, args.first, args.last,
+                                      args.dataset)
     elif args.command == "catch-up":
         result = catch_up(spark, args.landing, args.lake, args.checkpoint,
                           max_files_per_trigger=args.files_per_batch)

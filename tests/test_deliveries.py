@@ -16,7 +16,7 @@ def deliver(folder: str, month: str, *lines: str) -> str:
     os.makedirs(folder, exist_ok=True)
     path = os.path.join(folder, f"fhv_tripdata_{month}.csv")
     with open(path, "w", encoding="utf-8") as out:
-        out.write("\n".join([loads.FHV_HEADER, *lines, ""]))
+        out.write("\n".join([loads.LAYOUTS["fhv"].header, *lines, ""]))
     return path
 
 

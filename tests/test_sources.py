@@ -14,7 +14,7 @@ from meterline.sinks import lake
 from meterline.sources import catalog, jdbc
 from meterline.sources.csv import read_csv, with_row_index
 
-HEADER = P.FHV_HEADER
+HEADER = P.LAYOUTS["fhv"].header
 # A made-up FHV delivery line used throughout these tests.
 GOOD = "B00001,2019-01-01 10:00:00,2019-01-01 10:20:00,1,2,,B00001"
 
