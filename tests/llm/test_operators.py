@@ -23,7 +23,7 @@ from meterline.llm import (
     text_likelihood, token_counts, token_shards, warc,
 )
 from meterline.llm.components import connected_components
-from meterline.llm.texts import tokenizer_file
+from meterline.llm.texts import SPLIT_PATTERN, split_pieces, tokenizer_file
 
 
 def made_up_texts() -> list[str | None]:
@@ -77,7 +77,7 @@ def test_token_counts_and_ids(docs, rows):
     tiktoken = pytest.importorskip("tiktoken")
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     plain = tiktoken.Encoding(
-        "test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.read_ranks(ranks), special_tokens={}
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=byte_bpe.read_ranks(ranks), special_tokens={}
     )
     encoded = byte_bpe.encode_documents(docs, ranks)
     decoded = encoded.withColumn("text", byte_bpe.decode(F.col("token_ids"), ranks)).collect()
@@ -86,6 +86,20 @@ def test_token_counts_and_ids(docs, rows):
     assert all(bytes(r.text) == texts[r.doc_id].encode() for r in decoded)
 
 
+def test_pieces_merged_side_by_side_equal_pieces_merged_alone():
+    regex = pytest.importorskip("regex")
+    codec = byte_bpe.Codec(tokenizer_file("byte_bpe_50k.tiktoken"))
+    draw = random.Random(5)
+    texts = ["", "\x00", "a" * 63, "a" * 65, " " * 40, *(
+        "".join(draw.choices("ab 'sthe1\n\r\t\x1c\x1f\x00._!" + "é漢" * (i % 2), k=draw.randrange(90))) for i in range(3000)
+    )]
+    for text, packed in zip(texts, codec.encode(texts), strict=True):
+        pieces = regex.findall(SPLIT_PATTERN, text)
+        assert split_pieces(text) == pieces
+        alone = [i for piece in pieces for i in byte_bpe.merge_piece(piece.encode(), codec.ranks)]
+        assert np.frombuffer(packed, "<i4").tolist() == alone
+
+
 def test_benchmark_passages(spark, docs, rows):
     texts = [t for _, t, _ in rows]
     passage = " ".join(texts[4].split()[3:17]).upper().replace("É", "é")
