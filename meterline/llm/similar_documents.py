@@ -260,10 +260,26 @@ def link_similar(
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Rows of ``docs``, all columns unchanged, without near duplicates of a smaller id."""
-    linked = link_similar(docs, key=key, text=text)
-    later = linked.where("id <> component_id").select(F.col("id").alias(key)).distinct()
-    return docs.join(later, key, "left_anti").select(*docs.columns)
+    """One row, all columns unchanged, of each group of near duplicates: that of the smallest id.
+
+    Rows are told apart by id and text together, so that rows without an id, and different
+    texts under one id, are compared like all others. Of rows equal in both one stays.
+    """
+    own = F.xxhash64(F.col(key), whole_text(text)).alias("own")
+    held = docs.select(F.struct("*").alias("row"), own, F.col(text).alias("body"))
+    linked = link_similar(held, key="own", text="body").groupBy(F.col("id").alias("own")).agg(
+        F.min("component_id").alias("component_id"), F.count(F.lit(1)).alias("copies")
+    )
+    folder = run_folder(docs.sparkSession, "kept")
+    ids = docs.select(own, F.col(key).alias("id")).distinct()
+    linked.join(ids, "own").write.parquet(f"{folder}/members")
+    members = docs.sparkSession.read.parquet(f"{folder}/members")
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "own")
+    first = members.groupBy("component_id").agg(F.min(order).alias("first")).select("first.own")
+    left = held.join(members.join(first, "own", "left_anti").select("own"), "own", "left_anti")
+    repeated = members.where("copies > 1").select("own")
+    once = left.join(repeated, "own", "left_semi").dropDuplicates(["own"])
+    return left.join(repeated, "own", "left_anti").union(once).select("row.*")
 
 
 def run_similar_documents(spark: SparkSession, folder: str) -> DataFrame:

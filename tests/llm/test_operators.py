@@ -145,6 +145,17 @@ def test_similar_documents(docs, rows):
     assert {r.id: r.n_shingles for r in linked} == {i: len(s) for i, s in sets.items()}
 
 
+def test_documents_delivered_twice_stay_once(spark):
+    texts = [t for t in made_up_texts()[:25] if len(t) > 250]
+    a, b, c, d = texts[:4]
+    rows = [(1, a), (1, a), (2, b), (None, b), (None, c), (None, c), (3, d), (3, "another text under that id"), (4, d + " more")]
+    docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, row string").repartition(3)
+    kept = similar_documents.keep_one_of_each(docs)
+    expected = Counter([(1, a, "x"), (2, b, "x"), (None, c, "x"), (3, d, "x"), (3, "another text under that id", "x")])
+    assert Counter(map(tuple, kept.collect())) == expected
+    assert Counter(map(tuple, repeated_passages.drop_repeats(kept).collect())) == expected
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 60).selectExpr("id AS a", "id - 1 AS b")
     assert {r.root for r in connected_components(links).collect()} == {0}
