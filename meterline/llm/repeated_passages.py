@@ -5,13 +5,14 @@ least hash of every stretch), so equal passages are cut alike wherever they stan
 every 200-byte string holds a trigger. The distinct phrases form a dictionary with
 counts. Phrases that occur once rule out most of the corpus; phrases that always stand
 in the same surroundings are repeated as a whole; for the rest, the strings around a
-phrase are put in one order and equal neighbours are the repeats.
+phrase are cut into ever smaller groups, which are counted in the same way, down to
+single strings. Nothing but counts is kept for a phrase, however often it occurs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +25,18 @@ from meterline.session import run_folder
 LENGTH = 200  # bytes of a string that counts as repeated
 GRAM = 48  # bytes under the rolling hash
 SLICE = 1 << 20  # string starts looked at together in a very long text
-GATHERED_BYTES = 4 << 20  # surroundings put in order together
+GROUPS = (13, 1)  # neighbouring strings around a phrase that are compared together, in turn
+HASHED_BYTES = 1 << 20  # surroundings hashed together
 _BASE = 0x5851F42D4C957F2D
 _BACK = pow(_BASE, -1, 1 << 64)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
 _SURROUNDINGS = pa.schema({
-    "phrase": pa.int64(), "own": pa.int64(), "first": pa.int32(), "at": pa.int32(), "body": pa.binary(),
+    "own": pa.int64(), "first": pa.int32(), "last": pa.int32(), "at": pa.int32(), "body": pa.binary(),
 })
 
+_PARSED = "own long, first int, last int, at int, phrase long, around long"
+
 
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(32))) * _MIX
@@ -97,6 +101,15 @@ def phrases(text: bytes, length: int) -> np.ndarray:
     return np.concatenate(found)
 
 
+def _parsed(owners: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(owners, pa.int64())]
+        + [pa.array(rows[:, i].astype(np.int32)) for i in range(3)]
+        + [pa.array(np.ascontiguousarray(rows[:, i])) for i in (3, 4)],
+        names=["own", "first", "last", "at", "phrase", "around"],
+    )
+
+
 def parse(texts: DataFrame, length: int) -> DataFrame:
     """All phrases of ``texts`` (``own``, ``body``): ``own``, ``first``, ``last``, ``at``, ``phrase``, ``around``."""
 
@@ -105,80 +118,89 @@ def parse(texts: DataFrame, length: int) -> DataFrame:
             found = [phrases(body.encode("utf-8"), length) for body in batch.column(1).to_pylist()]
             rows = np.concatenate(found) if found else np.zeros((0, 5), np.int64)
             owners = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(f) for f in found])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(owners, pa.int64())]
-                + [pa.array(rows[:, i].astype(np.int32)) for i in range(3)]
-                + [pa.array(np.ascontiguousarray(rows[:, i])) for i in (3, 4)],
-                names=["own", "first", "last", "at", "phrase", "around"],
-            )
+            yield _parsed(owners, rows)
 
-    return texts.mapInArrow(cut, "own long, first int, last int, at int, phrase long, around long")
+    return texts.mapInArrow(cut, _PARSED)
 
 
-def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], flags.view(np.int8), [0]])))
-    return edges[::2], edges[1::2]
+def string_groups(
+    first: np.ndarray, last: np.ndarray, at: np.ndarray, bodies: list[bytes], length: int, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Cut surroundings into groups of up to ``width`` neighbouring strings.
 
-
-def repeated_strings(rows: list[tuple], length: int) -> pa.RecordBatch:
-    """Runs of string starts that repeat among whole groups of surroundings."""
-    phrase, own, first, at, bodies = zip(*rows)
-    sizes = np.array([len(b) for b in bodies])
+    Returns the row that each group comes from, and its columns as in ``phrases``; its phrase
+    is what all strings of a full group have in common.
+    """
     rolling = RollingHash(np.frombuffer(b"".join(bodies), np.uint8))
-    counts = sizes - length + 1
-    begin = np.cumsum(counts) - counts
-    inside = np.arange(int(counts.sum())) - np.repeat(begin, counts)
-    starts = np.repeat(np.cumsum(sizes) - sizes, counts) + inside
-    # Equal strings have the same phrase at the same distance.
-    distance = np.repeat(np.array(at) - np.array(first), counts) - inside
-    values = rolling.stretches(starts, starts + length)
-    values ^= _mixed(np.repeat(np.array(phrase, np.int64).view(np.uint64), counts) + distance.astype(np.uint64))
-    order = np.argsort(values)
-    ordered = values[order]
-    same = np.concatenate([[False], ordered[1:] == ordered[:-1], [False]])
-    repeated = np.zeros(len(values) + len(rows), bool)  # a gap after each row ends its runs
-    gap = np.repeat(np.arange(len(rows)), counts)
-    repeated[(np.arange(len(values)) + gap)[order]] = same[1:] | same[:-1]
-    run, stop = _runs(repeated)
-    row = np.searchsorted(begin + np.arange(len(rows)), run, side="right") - 1
-    shift = np.array(first)[row] - begin[row] - row
-    return pa.RecordBatch.from_pydict({
-        "own": pa.array(np.array(own, np.int64)[row]),
-        "first": pa.array((run + shift).astype(np.int32)),
-        "last": pa.array((stop - 1 + shift).astype(np.int32)),
-    })
-
-
-def compare_surroundings(texts: DataFrame, unsure: DataFrame, length: int) -> DataFrame:
-    """Repeated string starts around the phrases in ``unsure`` (``own``, ``places``)."""
+    sizes = np.array([len(b) for b in bodies])
+    # Groups go by the distance from string start to trigger: equal strings have the same.
+    lowest = (at - last) // width
+    counts = (at - first) // width - lowest + 1
+    row = np.repeat(np.arange(len(bodies)), counts)
+    group = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts) + lowest[row]
+    near = group * width
+    far = np.minimum(near + width - 1, length - min(GRAM, length // 2))
+    shift, at = (np.cumsum(sizes) - sizes - first)[row], at[row]
+    start, stop = np.maximum(first[row], at - far), np.minimum(last[row], at - near)
+    common = rolling.stretches(at - near + shift, at - far + length + shift)
+    covered = rolling.stretches(start + shift, stop + length + shift)
+    phrase = _mixed(common + group.astype(np.uint64)).view(np.int64)
+    around = _mixed(covered + (at - start).astype(np.uint64)).view(np.int64)
+    return row, np.stack([start, stop, at, phrase, around], axis=1)
+
+
+def cut_surroundings(around: DataFrame, length: int, width: int) -> DataFrame:
+    """Groups of strings, in the columns of ``parse``, from rows like ``_SURROUNDINGS``."""
+    rows = max(1, HASHED_BYTES // (2 * length))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, len(batch), rows):
+                part = batch.slice(begin, rows)
+                own, *places = (part.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(4))
+                row, groups = string_groups(*places, part.column(4).to_pylist(), length, width)
+                yield _parsed(own[row], groups)
+
+    return around.select("own", "first", "last", "at", "body").mapInArrow(cut, _PARSED)
+
+
+def sort_out(known: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Rows whose strings all repeat, and one row of each kind whose phrase has other surroundings too."""
+    place = F.struct("own", "first", "last", "at")
+    entries = known.groupBy("phrase", "around").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("place"))
+    entries.write.parquet(f"{folder}/dictionary")
+    entries = known.sparkSession.read.parquet(f"{folder}/dictionary")
+    whole = known.join(entries.where("n > 1").select("phrase", "around"), ["phrase", "around"])
+    varied = entries.groupBy("phrase").count().where("count > 1").select("phrase")
+    return whole.select("own", "first", "last"), entries.join(varied, "phrase").select("place.*")
+
+
+def compare_surroundings(texts: DataFrame, unsure: DataFrame, length: int, folder: str) -> DataFrame:
+    """Repeated string starts (``own``, ``first``, ``last``) around the phrases in ``unsure``."""
 
     def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for own, body, places in zip(*(column.to_pylist() for column in batch.columns)):
                 data = body.encode("utf-8")
-                yield pa.RecordBatch.from_pylist([
-                    {"phrase": p["phrase"], "own": own, "first": p["first"], "at": p["at"],
-                     "body": data[p["first"] : p["last"] + length]} for p in places
-                ], _SURROUNDINGS)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, held = [], 0
-        for batch in batches:
-            for row in zip(*(column.to_pylist() for column in batch.columns)):
-                if held >= GATHERED_BYTES and row[0] != rows[-1][0]:
-                    yield repeated_strings(rows, length)
-                    rows, held = [], 0
-                rows.append(row)
-                held += len(row[4])
-        if rows:
-            yield repeated_strings(rows, length)
-
-    around = texts.join(unsure, "own").select("own", "body", "places").mapInArrow(
-        slices, "phrase long, own long, first int, at int, body binary"
-    )
-    return around.repartition("phrase").sortWithinPartitions("phrase").mapInArrow(
-        search, "own long, first int, last int"
-    )
+                yield pa.RecordBatch.from_pylist(
+                    [{"own": own, **p, "body": data[p["first"] : p["last"] + length]} for p in places], _SURROUNDINGS
+                )
+
+    spark = texts.sparkSession
+    places = unsure.groupBy("own").agg(F.collect_list(F.struct("first", "last", "at")).alias("places"))
+    texts.join(places, "own").select("own", "body", "places").mapInArrow(
+        slices, "own long, first int, last int, at int, body binary"
+    ).write.parquet(f"{folder}/surroundings")
+    around = stored = spark.read.parquet(f"{folder}/surroundings")
+    found = []
+    for width in GROUPS:
+        cut_surroundings(around, length, width).write.parquet(f"{folder}/{width}/groups")
+        whole, unsure = sort_out(spark.read.parquet(f"{folder}/{width}/groups"), f"{folder}/{width}")
+        found.append(whole)
+        held = stored.select("own", "at", F.col("first").alias("begin"), F.col("last").alias("end"), "body")
+        piece = F.substring("body", F.col("first") - F.col("begin") + 1, F.col("last") - F.col("first") + length)
+        around = unsure.join(held, ["own", "at"]).where("first BETWEEN begin AND end").withColumn("body", piece)
+    return reduce(DataFrame.union, found)
 
 
 def find_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -195,18 +217,9 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", tex
     several = parsed.groupBy("phrase").count().where("count > 1").select("phrase")
     parsed.join(several, "phrase").write.parquet(f"{folder}/phrases")
     known = spark.read.parquet(f"{folder}/phrases")
-
-    place = F.struct("own", "first", "last", "at")
-    entries = known.groupBy("phrase", "around").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("place"))
-    entries.write.parquet(f"{folder}/dictionary")
-    entries = spark.read.parquet(f"{folder}/dictionary")
-    whole = known.join(entries.where("n > 1").select("phrase", "around"), ["phrase", "around"])
-    varied = entries.groupBy("phrase").count().where("count > 1").select("phrase")
-    unsure = entries.join(varied, "phrase").groupBy("place.own").agg(
-        F.collect_list(F.struct("phrase", "place.first", "place.last", "place.at")).alias("places")
-    )
-    found = compare_surroundings(texts.select("own", "body").dropDuplicates(["own"]), unsure, length)
-    starts = whole.select("own", "first", "last").union(found).groupBy("own").agg(
+    whole, unsure = sort_out(known, folder)
+    found = compare_surroundings(texts.select("own", "body").dropDuplicates(["own"]), unsure, length, folder)
+    starts = whole.union(found).groupBy("own").agg(
         F.array_sort(F.collect_set(F.struct("first", "last"))).alias("starts")
     )
     return texts.join(starts, "own", "left").select(

@@ -128,6 +128,19 @@ def test_repeated_passages(docs, rows):
     assert Counter((r.doc_id, bytes(r.left)) for r in left.collect()) == expected
 
 
+def test_a_phrase_amid_many_texts_is_not_a_repeat(spark):
+    draw = random.Random(8)
+    footer = "".join(draw.choices("abcdefgh ", k=190))
+    texts = ["".join(draw.choices("ijklmnop ", k=300)) + footer + "".join(draw.choices("ijklmnop ", k=300)) for _ in range(3000)]
+    texts += [text[:600] + "".join(draw.choices("qrst", k=200)) for text in texts[:2]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    repeats = repeated_passages.find_repeats(docs)
+    # Surroundings are counted, never brought together in one task by their phrase.
+    assert "MapInArrow" not in repeats._jdf.queryExecution().toString()
+    found = {r.doc_id: [tuple(s) for s in r.spans] for r in repeats.collect() if r.spans}
+    assert found == {i: [(0, 600)] for i in (0, 1, 3000, 3001)}
+
+
 def test_similar_documents(docs, rows):
     linked = similar_documents.link_similar(docs, width=4, percent=85).collect()
     assert len(linked) == len(rows)
