@@ -8,7 +8,7 @@ join is a broadcast hash join and trip rows are never shuffled to enrich them.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,18 +59,20 @@ def stage_fhv(fhv: DataFrame, year: int = 2019, is_test_run: bool = True) -> Dat
 
 
 def create_staged_fhv_view(
-    spark: SparkSession, source: str, name: str, year: int = 2019, is_test_run: bool = True
+    spark: SparkSession, source: str, name: str, year: int = 2019, is_test_run: bool = True,
+    keep: Sequence[str] = (),
 ) -> None:
     """Keep the FHV staging model as a lasting view over the catalog table ``source``.
 
     Every session reads it by name, also after this one has ended, and sees the rows that
     ``source`` holds by then. Making it again replaces it. A test run shows 100 rows at most.
+    Columns of ``source`` to ``keep`` come last.
     """
     create_view(spark, name, f"""
         SELECT CAST(PULocationID AS BIGINT) AS pickup_locationid,
                CAST(DOLocationID AS BIGINT) AS dropoff_locationid,
                pickup_datetime, dropoff_datetime, CAST(SR_Flag AS BIGINT) AS sr_flag,
-               dispatching_base_num
+               dispatching_base_num{"".join(f", {quote_name(c)}" for c in keep)}
         FROM {quote_name(source)}
         WHERE pickup_datetime >= TIMESTAMP_NTZ '{year}-01-01 00:00:00'
           AND pickup_datetime < TIMESTAMP_NTZ '{year + 1}-01-01 00:00:00'
@@ -140,8 +142,9 @@ METERED_COLUMNS = [
 
 
 def stage_metered(df: DataFrame, service: str,
-                  payment_types: Mapping[int, str] = C.PAYMENT_TYPES) -> DataFrame:
-    """Yellow or green trips in the shared 22-column staged form.
+                  payment_types: Mapping[int, str] = C.PAYMENT_TYPES,
+                  keep: Sequence[str] = ()) -> DataFrame:
+    """Yellow or green trips in the shared 22-column staged form, then the columns to ``keep``.
 
     A service that lacks ``trip_type`` or ``ehail_fee`` gets typed NULLs.
     """
@@ -170,10 +173,11 @@ def stage_metered(df: DataFrame, service: str,
         F.col("payment_type").cast("long").alias("payment_type"),
         C.decode("payment_type", payment_types).alias("payment_type_description"),
         F.col("congestion_surcharge").cast("double").alias("congestion_surcharge"),
+        *keep,
     )
 
 
-def _staged_metered_sql(table: str, prefix: str, green: bool) -> str:
+def _staged_metered_sql(table: str, prefix: str, green: bool, keep: str = "") -> str:
     trip_type = "trip_type" if green else "CAST(NULL AS BIGINT) AS trip_type"
     ehail = "ehail_fee" if green else "CAST(NULL AS DOUBLE) AS ehail_fee"
     return f"""
@@ -187,7 +191,7 @@ SELECT md5(coalesce(CAST(VendorID AS VARCHAR), '') || '-' ||
        CASE payment_type WHEN 1 THEN 'Credit card' WHEN 2 THEN 'Cash'
                          WHEN 3 THEN 'No charge' WHEN 4 THEN 'Dispute' END
          AS payment_type_description,
-       congestion_surcharge
+       congestion_surcharge{keep}
 FROM {table}"""
 
 
@@ -221,15 +225,18 @@ def enrich_with_zones(trips: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def fact_trips(green_staged: DataFrame, yellow_staged: DataFrame, lookup: DataFrame) -> DataFrame:
+def fact_trips(green_staged: DataFrame, yellow_staged: DataFrame, lookup: DataFrame,
+               keep: Sequence[str] = ()) -> DataFrame:
     """Green and yellow staged trips, tagged and stacked, enriched with zones."""
     stacked = R.union_tagged({"Green": green_staged, "Yellow": yellow_staged}, "service_type")
-    return enrich_with_zones(stacked, lookup).select(*FACT_COLUMNS)
+    return enrich_with_zones(stacked, lookup).select(*FACT_COLUMNS, *keep)
 
 
-def _fact_sql() -> str:
-    green = _staged_metered_sql("green_trips", "lpep", green=True)
-    yellow = _staged_metered_sql("yellow_trips", "tpep", green=False)
+def fact_sql(keep: str = "") -> str:
+    """SQL of the trip fact, with more columns of the trip tables where ``keep`` names them."""
+    keep = keep and f", {keep}"
+    green = _staged_metered_sql("green_trips", "lpep", green=True, keep=keep)
+    yellow = _staged_metered_sql("yellow_trips", "tpep", green=False, keep=keep)
     cols = ", ".join(
         {"pickup_borough": "p.Borough AS pickup_borough", "pickup_zone": "p.Zone AS pickup_zone",
          "dropoff_borough": "d.Borough AS dropoff_borough", "dropoff_zone": "d.Zone AS dropoff_zone"}
@@ -240,14 +247,14 @@ WITH z AS (SELECT * FROM taxi_zones WHERE Borough <> 'Unknown'),
 t AS (SELECT *, 'Green' AS service_type FROM ({green})
       UNION ALL
       SELECT *, 'Yellow' AS service_type FROM ({yellow}))
-SELECT {cols}
+SELECT {cols}{keep}
 FROM t
 JOIN z p ON t.pickup_locationid = p.LocationID
 JOIN z d ON t.dropoff_locationid = d.LocationID
 """
 
 
-FACT_TRIPS_SQL = _fact_sql()
+FACT_TRIPS_SQL = fact_sql()
 
 
 FACT_DOCS = {
@@ -295,9 +302,9 @@ FHV_FACT_COLUMNS = [
 ]
 
 
-def fact_fhv(staged: DataFrame, lookup: DataFrame) -> DataFrame:
+def fact_fhv(staged: DataFrame, lookup: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Staged FHV trips enriched with zones at both ends (known zones only)."""
-    return enrich_with_zones(staged, lookup).select(*FHV_FACT_COLUMNS)
+    return enrich_with_zones(staged, lookup).select(*FHV_FACT_COLUMNS, *keep)
 
 
 FACT_FHV_TRIPS_SQL = """
