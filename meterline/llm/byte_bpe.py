@@ -18,11 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm.texts import documents, split_pieces, tokenizer_file, whole_text
+from meterline.llm.texts import Remembered, documents, split_pieces, tokenizer_file, whole_text
 
-# Pieces whose ids a Python worker remembers, and the longest one it keeps.
-REMEMBERED_PIECES = 700_000
-LONGEST_REMEMBERED = 64
+LONGEST_REMEMBERED = 64  # bytes of a piece whose ids a Python worker remembers
 PIECES_AT_ONCE = 200_000  # pieces of texts that are looked up together
 TREE_CELLS = 1 << 18  # size of the trees that are merged side by side
 
@@ -160,7 +158,7 @@ class Codec:
     def __init__(self, vocabulary: bytes):
         self.ranks = read_ranks(vocabulary)
         self.pair_ranks = PairRanks(self.ranks)
-        self.packed: dict[str, bytes] = {}
+        self.packed = Remembered(entry_bytes=240)
         self.tokens = np.full(self.pair_ranks.never, None, object)
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
@@ -177,8 +175,7 @@ class Codec:
         yield from self._pack(waiting)
 
     def _pack(self, texts: list[list[str]]) -> list[bytes]:
-        if len(self.packed) >= REMEMBERED_PIECES:
-            self.packed.clear()
+        self.packed.open()
         new = list(set().union(*texts).difference(self.packed))
         self._merge(new)
         packed = [b"".join(map(self.packed.__getitem__, pieces)) for pieces in texts]
@@ -211,23 +208,39 @@ def _codec(vocabulary: bytes) -> Codec:
     return Codec(vocabulary)
 
 
+def _id_arrays(packed: list[bytes]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, packed)]) // 4
+    values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(packed))])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+
+
 def encode(text: Column, vocabulary: bytes) -> Column:
     """Ids of each text as an array of integers; a NULL or empty text has none."""
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        codec = _codec(vocabulary)
-        packed = list(codec.encode(t.as_py() for t in texts))
-        ends = np.cumsum([0, *map(len, packed)]) // 4
-        values = pa.py_buffer(b"".join(packed))
-        return pa.ListArray.from_arrays(
-            pa.array(ends, pa.int32()), pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, values])
-        )
+        return _id_arrays(list(_codec(vocabulary).encode(t.as_py() for t in texts)))
 
     # A plan that reads the ids several times must not encode the text again for each.
     return ids.asNondeterministic()(F.coalesce(text, F.lit("")))
 
 
+def encode_and_decode(text: Column, vocabulary: bytes) -> Column:
+    """``ids`` as by ``encode`` and ``decoded``, the bytes that these ids stand for.
+
+    Both steps share one pass, and one copy of the vocabulary, in each Python worker.
+    """
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        codec = _codec(vocabulary)
+        packed = list(codec.encode(t.as_py() for t in texts))
+        decoded = pa.array([codec.decode(np.frombuffer(ids, "<i4")) for ids in packed], pa.binary())
+        return pa.StructArray.from_arrays([_id_arrays(packed), decoded], ["ids", "decoded"])
+
+    return both.asNondeterministic()(F.coalesce(text, F.lit("")))
+
+
 def decode(ids: Column, vocabulary: bytes) -> Column:
     """The bytes that an array of ids stands for; NULL for a NULL array."""
 
@@ -260,10 +273,10 @@ def run_byte_bpe(spark: SparkSession, folder: str) -> DataFrame:
     Equal ``decoded_sha256`` and SHA-256 of the text show that nothing was lost.
     """
     vocabulary = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = encode_documents(documents(spark, folder), vocabulary)
-    return encoded.select(
+    coded = documents(spark, folder).select("doc_id", encode_and_decode(whole_text(), vocabulary).alias("coded"))
+    return coded.select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("token_ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterline.llm.texts import documents, whole_text
 from meterline.session import run_folder
@@ -256,19 +257,38 @@ def without(body: Column, spans: Column) -> Column:
     return F.when(F.size(spans) == 0, data).otherwise(F.unhex(F.array_join(kept, "")))
 
 
+def without_cut_characters(body: Column, spans: Column) -> Column:
+    """The text outside the spans, without the rest of characters that a span cuts in half."""
+    data = body.cast("binary")
+    starts = F.concat(F.array(F.lit(0)), spans["end"])
+    ends = F.concat(spans["start"], F.array(F.octet_length(body)))
+
+    def whole(start: Column, end: Column) -> Column:
+        # In hexadecimal, a character's further bytes start with 8, 9, A or B.
+        piece = F.regexp_replace(F.hex(F.substring(data, start + 1, end - start)), "^([89AB].)+", "")
+        return F.regexp_replace(piece, "([CD].|E.([89AB].)?|F.([89AB].){0,2})$", "")
+
+    return F.decode(F.unhex(F.array_join(F.zip_with(starts, ends, whole), "")), "utf-8")
+
+
 def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows of ``docs``, all columns in place, without the passages that repeat.
 
-    Characters cut in half are dropped, and replacement characters with them; texts with
-    nothing left go.
+    What is left of a character cut in half goes too; all else stays as it was. NULL and
+    empty texts stay; texts that lose everything but white space go.
     """
-    held = docs.select(F.struct("*").alias("row"), F.col(text).alias("own_text"))
-    found = find_repeats(held, key="row", text="own_text")
-    left = F.make_valid_utf8(without(F.col("body"), F.col("spans")).cast("string"))
-    cleaned = F.when(F.size("spans") == 0, F.col(f"row.{text}")).otherwise(F.replace(left, F.lit("�"), F.lit("")))
-    return found.withColumn("left", cleaned).where("size(spans) = 0 OR trim(left) <> ''").select(
-        *(F.col("left").alias(c) if c == text else F.col(f"row.{c}") for c in docs.columns)
+    maps = [f.name for f in docs.schema if isinstance(f.dataType, T.MapType) and f.name != text]
+    others = [F.map_entries(c).alias(c) if c in maps else F.col(c) for c in docs.columns if c != text]
+    # Maps cannot be compared, so they go along as lists.
+    held = docs.select(F.struct(F.col(text).isNull().alias("no_text"), F.struct(*others).alias("own")).alias("row"), text)
+    found = find_repeats(held, key="row", text=text)
+    left = F.when(F.size("spans") > 0, without_cut_characters(F.col("body"), F.col("spans"))).when(
+        ~F.col("row.no_text"), F.col("body")
     )
+    own = {c: F.col("row.own")[c] for c in docs.columns if c != text}
+    return found.withColumn("left", left).where("size(spans) = 0 OR trim(left) <> ''").select(*(
+        (F.col("left") if c == text else F.map_from_entries(own[c]) if c in maps else own[c]).alias(c) for c in docs.columns
+    ))
 
 
 def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,29 +24,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm.components import connected_components
-from meterline.llm.texts import documents, whole_text
+from meterline.llm.texts import Remembered, documents, whole_text
 from meterline.session import run_folder
 
 BAND_ROWS = 5  # minimum hashes that must agree for two sets to be compared
 MISSED = 1e-9  # accepted chance that a pair right at the threshold is never compared
 GROUP_SHINGLES = 400_000  # shingles of a block; larger groups are searched block by block
-REMEMBERED_WORDS = 1_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-class WordHashes(dict):
+class WordHashes(Remembered):
     """64-bit hash per word, remembered."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
 
 
 @lru_cache(maxsize=1)
 def _word_hashes() -> WordHashes:
-    return WordHashes()
+    return WordHashes(entry_bytes=140)
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -60,7 +57,7 @@ def shingle_set(text: str, width: int) -> np.ndarray:
     A text of fewer words has its whole word sequence as its only shingle.
     """
     words = text.encode("utf-8").lower().split()  # splits at ASCII white space alone
-    hashes = np.fromiter(map(_word_hashes().__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(_word_hashes().open().__getitem__, words), np.uint64, len(words))
     if not len(hashes):
         return hashes
     used = min(width, len(hashes))

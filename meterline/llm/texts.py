@@ -28,6 +28,34 @@ _pieces = regex.compile(SPLIT_PATTERN).findall
 _ascii_pieces = re.compile(ASCII_SPLIT_PATTERN).findall
 
 
+# Memory that a Python worker may use to remember results from one text for the next.
+REMEMBERED_BYTES = 64 << 20
+
+
+class Remembered(dict):
+    """Results by input, of at most ``REMEMBERED_BYTES`` at about ``entry_bytes`` each.
+
+    Python workers outlive a task and may serve several operators in turn. Only the one in
+    use keeps its results: opening one empties all others of the worker.
+    """
+
+    _opened: "Remembered | None" = None
+
+    def __init__(self, entry_bytes: int):
+        super().__init__()
+        self.most = REMEMBERED_BYTES // entry_bytes
+
+    def open(self) -> "Remembered":
+        """Make room before more results are added."""
+        if Remembered._opened is not self:
+            if Remembered._opened is not None:
+                Remembered._opened.clear()
+            Remembered._opened = self
+        if len(self) >= self.most:
+            self.clear()
+        return self
+
+
 def split_pieces(text: str) -> list[str]:
     """The pieces of a text that byte-level BPE merges one by one."""
     return _ascii_pieces(text) if text.isascii() else _pieces(text)
