@@ -175,13 +175,13 @@ def keep_good_documents(docs: DataFrame, policy: Policy = PROSE_POLICY, text: st
     """Rows of ``docs``, all columns unchanged, whose text passes the policy.
 
     A NULL or empty text has no words and is rejected where the policy wants some. Repeated
-    rows stay repeated; an empty table gives no rows.
+    rows stay repeated; an empty table gives no rows. The policy is applied to a stored
+    ledger: a filter right above the measurements would be pushed below them and measure
+    every text again for each word.
     """
     held = docs.select(F.struct("*").alias("row"), F.col(text).alias("own_text"))
     ledger = evaluate_rules(held, "row", "own_text").select("row", "failed")
-    # A filter right above the measurements would be pushed below them and measure every
-    # text again for each word. It stays above a column that depends on the row's place.
-    return ledger.withColumn("place", F.monotonically_increasing_id()).where(passes(policy)).select("row.*")
+    return store_ledger(ledger, run_folder(docs.sparkSession, "quality")).where(passes(policy)).select("row.*")
 
 
 def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
