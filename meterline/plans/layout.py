@@ -19,6 +19,7 @@ from meterline.plans.models import DIM_ZONES_DOCS, dim_zones
 from meterline.plans.questions import HOT_BASES, trips_for_bases, vendor_trips
 from meterline.session import work_dir
 from meterline.sinks.tables import materialize, write_table
+from meterline.sources.catalog import register_pattern
 
 FHV_COLUMNS = ["dispatching_base_num", "pickup_datetime", "dropoff_datetime", "PULocationID",
                "DOLocationID", "SR_Flag", "Affiliated_base_number", "source_file"]
@@ -96,9 +97,10 @@ def run_ctas_clustered_only(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_materialize_view(spark: SparkSession, folder: str) -> DataFrame:
     """Shared FHV rides kept as a view: recomputed from the source at every read."""
-    fhv = tables.trips(spark, folder, "fhv")
-    shared = fhv.filter(F.col("SR_Flag") == 1).select("dispatching_base_num", "pickup_datetime")
-    return materialize(shared, "fhv_shared_rides", "view")
+    return register_pattern(
+        spark, "fhv_shared_rides", f"{folder.rstrip('/')}/fhv_trips.parquet",
+        "dispatching_base_num, pickup_datetime", "SR_Flag = 1",
+    )
 
 
 def run_materialize_table(spark: SparkSession, folder: str) -> DataFrame:

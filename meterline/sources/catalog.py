@@ -36,6 +36,20 @@ def register_external(
     return register_table(spark, name, location, fmt=fmt, schema=schema, options=opts)
 
 
+def register_pattern(
+    spark: SparkSession, name: str, pattern: str, columns: str = "*", condition: str = "TRUE"
+) -> DataFrame:
+    """Create or replace ``name`` as a lasting view over the Parquet files a path pattern matches.
+
+    Nothing is copied. The files are looked up again at every read, in plain SQL too, so
+    those added later are included. ``columns`` and ``condition`` are SQL.
+    """
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType not in ("VIEW", "TEMPORARY"):
+        spark.sql(f"DROP TABLE {quote_name(name)}")
+    create_view(spark, name, f"SELECT {columns} FROM parquet.`{pattern.replace('`', '``')}` WHERE {condition}")
+    return spark.table(name)
+
+
 def register_locations(
     spark: SparkSession, name: str, fmt: str, locations: Sequence[str], schema: T.StructType
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from comparisons import assert_same_rows, plan_text, rows_of, sql_rows
 from meterline.plans import layout as L
 from meterline.plans import questions as Q
 from meterline.sinks.tables import write_table
+from meterline.sources.catalog import register_pattern
 
 CASES = [
     (L.run_ctas_plain, L.CTAS_PLAIN_SQL),
@@ -151,3 +152,12 @@ def test_null_pickups_stay_and_report_as_null_partition(spark, scratch_dir):
     stats = [tuple(r) for r in L.partition_stats(table, "null_days", "pickup_day").collect()]
     assert stats[0] == ("null_days", "20190601", 2)
     assert sorted(stats[1:]) == [("null_days", "20190602", 1), ("null_days", "__NULL__", 1)]
+
+
+def test_pattern_view_shows_later_files_in_plain_sql(spark, scratch_dir):
+    spark.range(2).coalesce(1).write.parquet(f"{scratch_dir}/in a/n_1.parquet")
+    register_pattern(spark, "numbers_by_pattern", f"{scratch_dir}/in a/n_*.parquet", condition="id > 0")
+    assert spark.sql("SELECT * FROM numbers_by_pattern").count() == 1
+    spark.range(5).write.parquet(f"{scratch_dir}/in a/n_2.parquet")
+    spark.range(5).write.parquet(f"{scratch_dir}/in a/other.parquet")
+    assert spark.sql("SELECT * FROM numbers_by_pattern").count() == 5
