@@ -165,18 +165,26 @@ def cut_surroundings(around: DataFrame, length: int, width: int) -> DataFrame:
     return around.select("own", "first", "last", "at", "body").mapInArrow(cut, _PARSED)
 
 
-def sort_out(known: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Rows whose strings all repeat, and one row of each kind whose phrase has other surroundings too."""
+def sort_out(known: DataFrame, folder: str, keep_one: bool) -> tuple[DataFrame, DataFrame]:
+    """Rows whose strings all repeat, and one row of each kind whose phrase has other surroundings too.
+
+    With ``keep_one``, the least place of each kind is not among the repeats. It is also the
+    one compared further, so of all equal strings just the least place stays.
+    """
     place = F.struct("own", "first", "last", "at")
     entries = known.groupBy("phrase", "around").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("place"))
     entries.write.parquet(f"{folder}/dictionary")
     entries = known.sparkSession.read.parquet(f"{folder}/dictionary")
-    whole = known.join(entries.where("n > 1").select("phrase", "around"), ["phrase", "around"])
+    whole = known.join(entries.where("n > 1").select("phrase", "around", "place"), ["phrase", "around"])
+    if keep_one:
+        whole = whole.where(place != F.col("place"))
     varied = entries.groupBy("phrase").count().where("count > 1").select("phrase")
     return whole.select("own", "first", "last"), entries.join(varied, "phrase").select("place.*")
 
 
-def compare_surroundings(texts: DataFrame, unsure: DataFrame, length: int, folder: str) -> DataFrame:
+def compare_surroundings(
+    texts: DataFrame, unsure: DataFrame, length: int, folder: str, keep_one: bool
+) -> DataFrame:
     """Repeated string starts (``own``, ``first``, ``last``) around the phrases in ``unsure``."""
 
     def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,7 +204,7 @@ def compare_surroundings(texts: DataFrame, unsure: DataFrame, length: int, folde
     found = []
     for width in GROUPS:
         cut_surroundings(around, length, width).write.parquet(f"{folder}/{width}/groups")
-        whole, unsure = sort_out(spark.read.parquet(f"{folder}/{width}/groups"), f"{folder}/{width}")
+        whole, unsure = sort_out(spark.read.parquet(f"{folder}/{width}/groups"), f"{folder}/{width}", keep_one)
         found.append(whole)
         held = stored.select("own", "at", F.col("first").alias("begin"), F.col("last").alias("end"), "body")
         piece = F.substring("body", F.col("first") - F.col("begin") + 1, F.col("last") - F.col("first") + length)
@@ -204,12 +212,18 @@ def compare_surroundings(texts: DataFrame, unsure: DataFrame, length: int, folde
     return reduce(DataFrame.union, found)
 
 
-def find_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", text: str = "text") -> DataFrame:
+def find_repeats(
+    docs: DataFrame, length: int = LENGTH, key: str = "doc_id", text: str = "text", keep_one: bool = False
+) -> DataFrame:
     """Where each row's text repeats a string of ``length`` bytes that also starts elsewhere.
 
     Returns ``key``, ``body`` (the text) and ``spans`` (maximal byte ranges, end exclusive),
     one row per input row; other columns are left out. Repeated rows repeat each other. NULL,
     empty and shorter texts have no spans. Strings are compared by 64-bit hashes.
+
+    With ``keep_one``, one place of each repeated string is left out of the spans, always
+    in the same text for neighbouring strings that the same texts share. Rows equal in
+    ``key`` and text then have equal spans.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "repeats")
     texts = docs.select(F.col(key), whole_text(text).alias("body"))
@@ -218,8 +232,10 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", tex
     several = parsed.groupBy("phrase").count().where("count > 1").select("phrase")
     parsed.join(several, "phrase").write.parquet(f"{folder}/phrases")
     known = spark.read.parquet(f"{folder}/phrases")
-    whole, unsure = sort_out(known, folder)
-    found = compare_surroundings(texts.select("own", "body").dropDuplicates(["own"]), unsure, length, folder)
+    whole, unsure = sort_out(known, folder, keep_one)
+    found = compare_surroundings(
+        texts.select("own", "body").dropDuplicates(["own"]), unsure, length, folder, keep_one
+    )
     starts = whole.union(found).groupBy("own").agg(
         F.array_sort(F.collect_set(F.struct("first", "last"))).alias("starts")
     )
@@ -272,16 +288,17 @@ def without_cut_characters(body: Column, spans: Column) -> Column:
 
 
 def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Rows of ``docs``, all columns in place, without the passages that repeat.
+    """Rows of ``docs``, all columns in place, with each repeated passage left in one text only.
 
     What is left of a character cut in half goes too; all else stays as it was. NULL and
-    empty texts stay; texts that lose everything but white space go.
+    empty texts stay; texts that lose everything but white space go. Repeated whole rows
+    are treated alike: drop them before.
     """
     maps = [f.name for f in docs.schema if isinstance(f.dataType, T.MapType) and f.name != text]
     others = [F.map_entries(c).alias(c) if c in maps else F.col(c) for c in docs.columns if c != text]
     # Maps cannot be compared, so they go along as lists.
     held = docs.select(F.struct(F.col(text).isNull().alias("no_text"), F.struct(*others).alias("own")).alias("row"), text)
-    found = find_repeats(held, key="row", text=text)
+    found = find_repeats(held, key="row", text=text, keep_one=True)
     left = F.when(F.size("spans") > 0, without_cut_characters(F.col("body"), F.col("spans"))).when(
         ~F.col("row.no_text"), F.col("body")
     )

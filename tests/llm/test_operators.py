@@ -244,3 +244,10 @@ def test_held_out_texts_are_likelier_than_by_word_shares(spark):
 ])
 def test_an_empty_table_gives_no_rows(docs, operator):
     assert operator(docs.limit(0)).count() == 0
+
+
+def test_held_out_rows_name_no_language(spark):
+    rows = [(i, "a b", "bb" if zlib.crc32(str(i).encode()) % 5 == 1 else "aa") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    assert text_likelihood.language_of(docs, "lang", held_out)[1] == 2
