@@ -18,7 +18,7 @@ from meterline import tables
 from meterline.plans.models import DIM_ZONES_DOCS, dim_zones
 from meterline.plans.questions import HOT_BASES, trips_for_bases, vendor_trips
 from meterline.session import work_dir
-from meterline.sinks.tables import materialize, write_table
+from meterline.sinks.tables import create_view, materialize, write_table
 from meterline.sources.catalog import register_pattern
 
 FHV_COLUMNS = ["dispatching_base_num", "pickup_datetime", "dropoff_datetime", "PULocationID",
@@ -78,12 +78,18 @@ def run_ctas_partitioned_by_key(spark: SparkSession, folder: str) -> DataFrame:
 
     Range partitioning on (base, pickup time) splits the hot base's rows
     over several tasks, so its partition gets several files instead of one
-    straggling task.
+    straggling task. Partition folders cannot hold an empty text, so they are
+    named by the base with a mark before it; the view ``fhv_trips_of_base``
+    takes the mark off, and a filter on the base still opens only its folder.
     """
     fhv = tables.trips(spark, folder, "fhv")
-    table = write_table(fhv, "fhv_trips_by_base", _root(spark),
-                        partition_by=["dispatching_base_num"], split_by=["pickup_datetime"])
-    return table.select(*FHV_COLUMNS)
+    marked = fhv.withColumn("marked_base", F.concat(F.lit("_"), "dispatching_base_num")).drop("dispatching_base_num")
+    write_table(marked, "fhv_trips_by_marked_base", _root(spark),
+                partition_by=["marked_base"], split_by=["pickup_datetime"])
+    others = ", ".join(c for c in FHV_COLUMNS if c != "dispatching_base_num")
+    create_view(spark, "fhv_trips_of_base",
+                f"SELECT substring(marked_base, 2) AS dispatching_base_num, {others} FROM fhv_trips_by_marked_base")
+    return spark.table("fhv_trips_of_base").select(*FHV_COLUMNS)
 
 
 def run_ctas_clustered_only(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,19 +54,22 @@ def register_pattern(
 def register_locations(
     spark: SparkSession, name: str, fmt: str, locations: Sequence[str], schema: T.StructType
 ) -> DataFrame:
-    """Create or replace ``name`` over files in unrelated places, copying nothing.
+    """Create or replace ``name`` as a lasting view over files in unrelated places, copying nothing.
 
-    A location is a folder and a pattern of file names, as in ``/feeds/a/green_*.csv``.
-    Each becomes an external table ``<name>_part_<i>``, and ``name`` is a lasting view
-    that stacks them in any order; one that matches no file adds no rows. Read it with
-    :func:`read_table` to see files added since.
+    A location is a full path with patterns, as in ``/feeds/a/green_*.csv``. One that matches
+    no file adds no rows, as long as another on the same file system matches. The files are
+    looked up again at every read, in plain SQL too, so those added later are included.
+    Columns are found by name; CSV fields that don't fit their type are NULL.
     """
-    parts = []
-    for i, location in enumerate(locations):
-        folder, pattern = location.rsplit("/", 1)
-        parts.append(f"{name}_part_{i}")
-        register_external(spark, parts[-1], fmt, folder, schema, glob_filter=pattern)
-    create_view(spark, name, " UNION ALL ".join(f"SELECT * FROM {quote_name(part)}" for part in parts))
+    stores: dict[str, list[str]] = {}
+    for location in locations:
+        store = re.match(r"([\w+.-]+:(//[^/]*)?)?/", location)[0]
+        stores.setdefault(store, []).append(location[len(store):].replace("`", "``"))
+    columns = ", ".join(f"TRY_CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+    options = """ WITH (header = 'true', escape = '"')""" if fmt == "csv" else ""
+    create_view(spark, name, " UNION ALL ".join(
+        f"SELECT {columns} FROM {fmt}.`{store}{{{','.join(paths)}}}`{options}" for store, paths in stores.items()
+    ))
     return spark.table(name)
 
 

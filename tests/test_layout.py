@@ -94,7 +94,19 @@ def test_base_partitions_keep_exact_text(spark, small):
     want = {r[0] for r in sql_rows(small, "SELECT DISTINCT dispatching_base_num FROM fhv_trips")}
     assert got == want
     one = table.filter(F.col("dispatching_base_num") == "B02617")
-    assert "PartitionFilters" in plan_text(one)
+    files = one.inputFiles()
+    assert files and all("marked_base=_B02617/" in file for file in files)
+
+
+def test_base_partitions_tell_empty_from_missing(spark, small, scratch_dir):
+    bases = ["", None, "B1", "b1", "B1 ", " ", "_", "a/b=%"]
+    trips = spark.read.parquet(f"{small}/fhv_trips.parquet").limit(1).drop("dispatching_base_num")
+    named = spark.createDataFrame([(base,) for base in bases], "dispatching_base_num string")
+    named.join(trips).write.parquet(f"{scratch_dir}/fhv_trips.parquet")
+    table = L.run_ctas_partitioned_by_key(spark, scratch_dir)
+    got = [r[0] for r in table.select("dispatching_base_num").collect()]
+    assert sorted(got, key=repr) == sorted(bases, key=repr)
+    assert table.filter("dispatching_base_num = ''").count() == 1
 
 
 def test_failed_rebuild_keeps_old_table(spark, small, scratch_dir):

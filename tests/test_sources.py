@@ -176,7 +176,7 @@ def test_jdbc_parallel_read(spark):
 
 def test_one_table_over_separate_locations(spark, scratch_dir):
     from meterline.schemas import STATIONS
-    from meterline.sources.catalog import read_table, register_locations
+    from meterline.sources.catalog import register_locations
 
     folders = [os.path.join(scratch_dir, name) for name in ("one", "two feeds", "none")]
     for i, folder in enumerate(folders):
@@ -187,7 +187,9 @@ def test_one_table_over_separate_locations(spark, scratch_dir):
                     out.write(f"station_id,name\n{i},{name}\n")
     places = [f"{folders[0]}/a_*.csv", f"{folders[1]}/b_*.csv", f"{folders[2]}/*.csv"]
     register_locations(spark, "stations_everywhere", "csv", places, STATIONS)
-    assert {tuple(r) for r in read_table(spark, "stations_everywhere").collect()} == {(0, "a_1.csv"), (1, "b_1.csv")}
+    rows = spark.sql("SELECT * FROM stations_everywhere")
+    assert rows.schema == STATIONS and {tuple(r) for r in rows.collect()} == {(0, "a_1.csv"), (1, "b_1.csv")}
     with open(os.path.join(folders[2], "late.csv"), "w") as out:
         out.write("station_id,name\n2,late\n")
-    assert read_table(spark, "stations_everywhere").count() == 3
+    assert spark.sql("SELECT * FROM stations_everywhere").count() == 3
+    assert spark.newSession().table("stations_everywhere").count() == 3
