@@ -9,9 +9,14 @@ word pairs occur in no pattern, so nine words in ten are never looked at.
 
 from __future__ import annotations
 
+from array import array
+from bisect import bisect_left
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,53 +40,83 @@ def words_of(text: str) -> list[bytes]:
 
 
 class PatternSet:
-    """Patterns of one length with their shift table and buckets."""
+    """Patterns of one length, as places in one text, with their shift table and buckets."""
 
-    def __init__(self, length: int, patterns: dict[tuple[bytes, ...], set[str]]):
+    def __init__(self, length: int, texts: Iterable[tuple[int, list[bytes]]]):
+        """``texts`` gives the number of an item and its words, ``length`` or more."""
         self.length, self.block = length, min(2, length)
         self.furthest = length - self.block + 1
-        self.shifts: dict[tuple[bytes, ...], int] = {}
-        self.buckets: dict[tuple[bytes, ...], dict] = defaultdict(dict)
-        for pattern, items in patterns.items():
-            for end in range(self.block, length + 1):
-                block = pattern[end - self.block : end]
-                self.shifts[block] = min(self.shifts.get(block, self.furthest), length - end)
-            self.buckets[pattern[-self.block :]][pattern] = items
-
-    def find(self, words: list[bytes]):
+        buffer, blocks, jumps = bytearray(), array("q"), array("b")
+        items, starts, stops, hashes = array("i"), array("i"), array("i"), array("q")
+        for item, words in texts:
+            for end in range(self.block, len(words) + 1):
+                blocks.append(hash(tuple(words[end - self.block : end])))
+                jumps.append(max(0, length - end))
+            begins = [*accumulate((len(word) + 1 for word in words), initial=len(buffer))]
+            for start in range(len(words) - length + 1):
+                items.append(item)
+                starts.append(begins[start])
+                stops.append(begins[start + length] - 1)
+                hashes.append(hash(tuple(words[start : start + length])))
+            buffer += b" ".join(words) + b" "
+        self.text, self.mask = bytes(buffer), (1 << max(8, len(blocks).bit_length())) - 1
+        slots, jumps = np.frombuffer(blocks, np.int64) & self.mask, np.frombuffer(jumps, np.int8)
+        shifts = np.full(self.mask + 1, self.furthest, np.uint8)
+        for jump in range(self.furthest - 1, -1, -1):
+            shifts[slots[jumps == jump]] = jump
+        self.shifts = shifts.tobytes()
+        # Blocks without a jump end one pattern each, in the same order.
+        slots = slots[jumps == 0]
+        order = np.lexsort((np.frombuffer(hashes, np.int64), slots))
+        self.buckets = array("i", np.cumsum(np.bincount(slots + 1, minlength=self.mask + 2), dtype=np.int32).tobytes())
+        self.hashes = array("q", np.frombuffer(hashes, np.int64)[order].tobytes())
+        self.items, self.starts, self.stops = (
+            array("i", np.frombuffer(column, np.int32)[order].tobytes()) for column in (items, starts, stops)
+        )
+
+    def find(self, words: list[bytes]) -> Iterator[tuple[int, set[int]]]:
         """Start and items of every occurrence, in text order."""
-        shifts, furthest, length, block = self.shifts, self.furthest, self.length, self.block
+        shifts, mask, length, block = self.shifts, self.mask, self.length, self.block
         end, size = length, len(words)
         while end <= size:
-            last = tuple(words[end - block : end])
-            shift = shifts.get(last, furthest)
-            if shift:
-                end += shift
+            last = hash(tuple(words[end - block : end])) & mask
+            if shifts[last]:
+                end += shifts[last]
                 continue
-            items = self.buckets[last].get(tuple(words[end - length : end]))
-            if items is not None:
+            items = self.matches(last, words[end - length : end])
+            if items:
                 yield end - length, items
             end += 1
 
+    def matches(self, bucket: int, window: list[bytes]) -> set[int]:
+        """Items of the bucket's patterns that equal the window, word for word."""
+        found, own, text, high = set(), hash(tuple(window)), b" ".join(window), self.buckets[bucket + 1]
+        at = bisect_left(self.hashes, own, self.buckets[bucket], high)
+        while at < high and self.hashes[at] == own:
+            if self.text[self.starts[at] : self.stops[at]] == text:
+                found.add(self.items[at])
+            at += 1
+        return found
+
 
 @lru_cache(maxsize=1)
 def _pattern_sets(items: tuple[tuple[str | None, str], ...]) -> list[PatternSet]:
-    by_length: dict[int, dict] = defaultdict(lambda: defaultdict(set))
-    for item, text in items:
-        words = words_of(text)
-        length = min(WINDOW, len(words))
-        for start in range(len(words) - length + 1 if words else 0):
-            by_length[length][tuple(words[start : start + length])].add(item)
-    return [PatternSet(length, patterns) for length, patterns in by_length.items()]
+    by_length = defaultdict(list)
+    for number, (_, text) in enumerate(items):
+        by_length[min(WINDOW, len(words_of(text)))].append(number)
+    return [
+        PatternSet(length, ((number, words_of(items[number][1])) for number in numbers))
+        for length, numbers in by_length.items() if length
+    ]
 
 
-def _search(text: str, sets: list[PatternSet]) -> dict:
+def _search(text: str, sets: list[PatternSet], names: list[str | None]) -> dict:
     words, spans, found = words_of(text), [], set()
     for patterns in sets:
         for start, items in patterns.find(words):
             spans.append({"start": start, "end": start + patterns.length})
             found |= items
-    return {"n_words": len(words), "spans": spans, "items": sorted(i for i in found if i is not None)}
+    return {"n_words": len(words), "spans": spans, "items": sorted({names[i] for i in found} - {None})}
 
 
 _FOUND = pa.struct({
@@ -94,8 +129,8 @@ _FOUND = pa.struct({
 def _scan(text: Column, items: tuple[tuple[str | None, str], ...]) -> Column:
     @F.arrow_udf("n_words long, spans array<struct<start:int,end:int>>, items array<string>")
     def found(texts: pa.Array) -> pa.Array:
-        sets = _pattern_sets(items)
-        return pa.array([_search(t, sets) for t in texts.to_pylist()], _FOUND)
+        sets, names = _pattern_sets(items), [name for name, _ in items]
+        return pa.array([_search(t, sets, names) for t in texts.to_pylist()], _FOUND)
 
     return found(text)
 
