@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline import tables
+from meterline.functions.columns import day_of
 from meterline.plans.models import DIM_ZONES_DOCS, dim_zones
 from meterline.plans.questions import HOT_BASES, trips_for_bases, vendor_trips
 from meterline.session import work_dir
@@ -26,11 +27,21 @@ FHV_COLUMNS = ["dispatching_base_num", "pickup_datetime", "dropoff_datetime", "P
 TRIP_SLICE = ["VendorID", "tpep_pickup_datetime", "PULocationID", "DOLocationID",
               "total_amount", "source_file"]
 
-# Row groups of about a hundred rows (the writer checks sizes every hundred
-# rows), so that at small scale a day's file holds several groups and a key
-# lookup on a clustered copy can skip some; at production scale the Parquet
-# default (128 MB) already gives many groups per day.
-SMALL_ROW_GROUP_BYTES = 4 * 1024
+# A usual day's file holds several row groups at any scale, so that a key lookup on a
+# clustered copy can skip some. The least size gives groups of about a hundred rows (the
+# writer checks sizes every hundred rows); larger tables get larger groups, not more of
+# them, since each costs a read of its own.
+LEAST_ROW_GROUP_BYTES = 4 * 1024
+ROW_GROUPS_A_DAY = 8
+TRIP_BYTES = 150  # of a yellow trip in the writer's buffers, roughly
+
+
+def row_group_bytes(yellow: DataFrame) -> int:
+    """Size of row groups that cuts a usual day of these trips into ``ROW_GROUPS_A_DAY``."""
+    rows, days = yellow.agg(
+        F.count(F.lit(1)), F.approx_count_distinct(day_of("tpep_pickup_datetime"))
+    ).first()
+    return max(LEAST_ROW_GROUP_BYTES, rows * TRIP_BYTES // (max(days, 1) * ROW_GROUPS_A_DAY))
 
 
 def _root(spark: SparkSession) -> str:
@@ -251,10 +262,11 @@ def run_layout_scan_report(
     report what one vendor-and-days query reads on each."""
     root = _root(spark)
     yellow = tables.trips(spark, folder, "yellow")
-    plain = write_table(yellow, "yellow_trips_plain", root, row_group_bytes=SMALL_ROW_GROUP_BYTES)
-    by_day = yellow_by_day(yellow, "yellow_trips_by_day", root, row_group_bytes=SMALL_ROW_GROUP_BYTES)
+    size = row_group_bytes(yellow)
+    plain = write_table(yellow, "yellow_trips_plain", root, row_group_bytes=size)
+    by_day = yellow_by_day(yellow, "yellow_trips_by_day", root, row_group_bytes=size)
     clustered = yellow_by_day(yellow, "yellow_trips_by_day_vendor", root, cluster_by=["VendorID"],
-                              row_group_bytes=SMALL_ROW_GROUP_BYTES)
+                              row_group_bytes=size)
     copies = {
         "plain": (plain, _location(spark, "yellow_trips_plain"), None),
         "partitioned": (by_day, _location(spark, "yellow_trips_by_day"), "pickup_day"),

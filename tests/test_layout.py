@@ -173,3 +173,9 @@ def test_pattern_view_shows_later_files_in_plain_sql(spark, scratch_dir):
     spark.range(5).write.parquet(f"{scratch_dir}/in a/n_2.parquet")
     spark.range(5).write.parquet(f"{scratch_dir}/in a/other.parquet")
     assert spark.sql("SELECT * FROM numbers_by_pattern").count() == 5
+
+
+def test_row_groups_grow_with_the_table(spark):
+    trips = spark.range(100_000).selectExpr("TIMESTAMP_NTZ '2020-01-01 08:00:00' AS tpep_pickup_datetime")
+    assert L.row_group_bytes(trips.limit(100)) == L.LEAST_ROW_GROUP_BYTES
+    assert L.row_group_bytes(trips) > 100 * L.LEAST_ROW_GROUP_BYTES
