@@ -1,0 +1,155 @@
+"""Predicts each word of a text from what stands before it.
+
+Every word of a vocabulary has a binary code, short where it is frequent, and is predicted bit
+by bit. Three predictors look up how often the next bit was one after the bits so far: in texts of
+the language that the last telling word belongs to, after the word before, and after the two words
+before. Logistic mixing combines them, with weights for each degree of experience.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+
+import numpy as np
+
+OTHER, END = 0, 1  # places of any word outside the vocabulary, and of the end of a text
+PREDICTORS = 3
+SLOT_BITS = 21  # counters per predictor
+CODE_BITS = 40  # longest code
+STRETCH = 8192  # words predicted at once
+TELLING = 0.8  # share of one language in a word's frequencies that makes the word tell it
+_EXACT = 64  # counts below are kept as they are, larger ones in steps of a tenth
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+_SALTS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
+
+
+@dataclass
+class Vocabulary:
+    """Codes (after a leading one, filled up with zeros), their lengths and the words' languages."""
+
+    codes: np.ndarray
+    lengths: np.ndarray
+    languages: np.ndarray
+
+    @staticmethod
+    def of(counts: np.ndarray, by_language: np.ndarray) -> "Vocabulary":
+        """Codes for places with these counts; ``by_language`` has their share of each language's words."""
+        shares = np.maximum(counts, 1) / np.maximum(counts, 1).sum()
+        lengths = np.clip(np.ceil(-np.log2(shares)), 1, CODE_BITS).astype(np.int64)
+        telling = by_language.max(axis=1) > TELLING * by_language.sum(axis=1)
+        languages = np.where(telling, by_language.argmax(axis=1) + 1, 0)
+        languages[:2] = 0
+        order = np.lexsort((languages, lengths))
+        sizes = np.left_shift(1, CODE_BITS - lengths[order])
+        codes = np.empty(len(counts), np.uint64)
+        codes[order] = np.cumsum(sizes) - sizes + (1 << CODE_BITS)
+        return Vocabulary(codes, lengths, languages)
+
+
+@dataclass
+class Bits:
+    """Bits of some words, the counter of each predictor per bit, and the first bit of each word."""
+
+    ones: np.ndarray
+    slots: list[np.ndarray]
+    starts: np.ndarray
+
+
+def bits_of(places: np.ndarray, words: Vocabulary) -> Iterator[Bits]:
+    """Bits of whole texts, each closed by ``END``, in stretches."""
+    before = np.concatenate([[END], places[:-1]])
+    second = np.where(before == END, END, np.concatenate([[END], before[:-1]]))
+    told = words.languages[before]
+    last = np.maximum.accumulate(np.where((told > 0) | (before == END), np.arange(len(places)), 0))
+    contexts = [(c.astype(np.uint64) + np.uint64(1)) * salt for c, salt in zip((told[last], before, second), _SALTS)]
+    contexts[2] = (contexts[2] ^ (contexts[1] >> np.uint64(29))) * _MIX
+    contexts = [(c ^ (c >> np.uint64(32))) * _MIX for c in contexts]
+    for at in range(0, len(places), STRETCH):
+        part = places[at : at + STRETCH]
+        lengths = words.lengths[part]
+        starts = np.cumsum(lengths) - lengths
+        rest = np.repeat(starts + (CODE_BITS - 1), lengths) - np.arange(lengths.sum())
+        known = np.repeat(words.codes[part], lengths) >> rest.view(np.uint64)
+        nodes = (known >> np.uint64(1)) * _MIX
+        slots = [
+            ((np.repeat(c[at : at + STRETCH], lengths) ^ nodes) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+            for c in contexts
+        ]
+        yield Bits((known & np.uint64(1)).view(np.int64), slots, starts)
+
+
+def count_bits(places: np.ndarray, words: Vocabulary, counts: np.ndarray) -> None:
+    """Add the bits of training texts to ``counts`` (predictors x counters, zeros and ones in turn)."""
+    for bits in bits_of(places, words):
+        for own, slots in zip(counts, bits.slots):
+            np.add.at(own, 2 * slots + bits.ones, np.int32(1))
+
+
+def pack_counts(counts: np.ndarray) -> np.ndarray:
+    """Both counts of each counter in 16 bits, see ``_EXACT``."""
+    large = _EXACT + np.rint(10 * np.log(np.maximum(counts, _EXACT) / _EXACT))
+    steps = np.where(counts < _EXACT, counts, np.minimum(large, 255)).astype(np.uint16)
+    return steps[..., 0::2] << 8 | steps[..., 1::2]
+
+
+def _unpacked() -> tuple[np.ndarray, np.ndarray]:
+    steps = np.arange(256.0)
+    counts = np.where(steps < _EXACT, steps, _EXACT * np.exp((steps - _EXACT) / 10))
+    return np.repeat(counts, 256), np.tile(counts, 256)
+
+
+def _looked_up(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log odds and degree of experience (0 to 3) for packed counts."""
+    zeros, ones = np.maximum(zeros, 0), np.maximum(ones, 0)
+    odds = np.log((ones + 0.3) / (zeros + 0.3)).astype(np.float32)
+    return odds, np.searchsorted([1, 3, 12], zeros + ones, side="right")
+
+
+@dataclass
+class WordMixer:
+    """Packed counters of all predictors and a weight of each per gate."""
+
+    counts: np.ndarray
+    weights: np.ndarray = field(default_factory=lambda: np.full((PREDICTORS, 16), 0.4, np.float32))
+
+    def __post_init__(self):
+        zeros, ones = _unpacked()
+        self.seen = _looked_up(zeros, ones)
+        # The same without the bit itself, for texts that were counted: first for zeros, then for ones.
+        self.others = [np.concatenate(t) for t in zip(_looked_up(zeros - 1, ones), _looked_up(zeros, ones - 1))]
+
+    def inputs(self, bits: Bits, counted: bool) -> tuple[list[np.ndarray], np.ndarray]:
+        """Each predictor's log odds per bit, and the gate."""
+        found = [own[slots] for own, slots in zip(self.counts, bits.slots)]
+        odds, degrees = self.others if counted else self.seen
+        if counted:
+            found = [f + (bits.ones << 16) for f in found]
+        return [odds[f] for f in found], 4 * degrees[found[1]] + degrees[found[2]]
+
+    def mixed(self, inputs: list[np.ndarray], gates: np.ndarray) -> np.ndarray:
+        return np.clip(sum(own[gates] * odds for own, odds in zip(self.weights, inputs)), -12, 12)
+
+    def learn(self, places: np.ndarray, words: Vocabulary, rate: float = 0.05, step: int = 4096) -> np.ndarray:
+        """Online steps over training texts; returns how many bits each gate had."""
+        uses = np.zeros(self.weights.shape[1])
+        for bits in bits_of(places, words):
+            inputs, gates = self.inputs(bits, counted=True)
+            for at in range(0, len(gates), step):
+                some = slice(at, at + step)
+                own, odds = gates[some], [i[some] for i in inputs]
+                error = bits.ones[some] - 1 / (1 + np.exp(-self.mixed(odds, own)))
+                n = np.bincount(own, minlength=len(uses))
+                for weights, o in zip(self.weights, odds):
+                    weights += rate * np.bincount(own, error * o, len(uses)) / np.maximum(n, 1)
+                uses += n
+        return uses
+
+    def log10(self, places: np.ndarray, words: Vocabulary) -> np.ndarray:
+        """Log probability of each word."""
+        found = [np.zeros(0)]
+        for bits in bits_of(places, words):
+            odds = self.mixed(*self.inputs(bits, counted=False))
+            right = 1 / (1 + np.exp(np.where(bits.ones == 1, -odds, odds)))
+            found.append(np.log10(np.multiply.reduceat(right.astype(float), bits.starts)))
+        return np.concatenate(found)
