@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline.operators.relational import bounded_broadcast
+from meterline.session import unsorted_partitions
 
 DEFAULT_FILE_BYTES = 256 << 20
 
@@ -72,7 +73,8 @@ class VersionedFiles:
         # Hexadecimal after a letter: a folder name that is text for any value.
         key = F.concat(F.lit("g"), F.hex(F.encode(F.col(self.group).cast("string"), "utf-8")))
         keyed = rows.select(*self.schema.names, *parts, key.alias("group_key"))
-        keyed.write.partitionBy("group_key", *parts).parquet(path)
+        with unsorted_partitions(self.spark):
+            keyed.write.partitionBy("group_key", *parts).parquet(path)
         found = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
         if "group_key" not in found.columns:  # no rows, no folders
             return self.spark.createDataFrame([], self.listed)
@@ -126,14 +128,17 @@ class VersionedFiles:
         if merged.isEmpty():
             return False
         # A file's name is unique within its group, whatever its path looks like.
+        # Each merged file is numbered, so that a task of its own writes it.
+        number = F.dense_rank().over(Window.orderBy("group_value", "merged_part")) - 1
         parts = merged.select(
-            "group_value", F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"), "merged_part"
+            "group_value", F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"), "merged_part",
+            number.alias("merged_file"),
         )
         rows = self._rows(merged).select("*", F.col("_metadata.file_name").alias("own_file"))
         own = F.col(self.group).cast("string").eqNullSafe(F.col("group_value"))
         placed = rows.join(bounded_broadcast(parts), own & (F.col("own_file") == F.col("file_name")))
         n_files = merged.select("group_value", "merged_part").distinct().count()
-        written = self._write(placed.repartition(n_files, "group_value", "merged_part"), "merged_part")
+        written = self._write(placed.repartitionById(n_files, "merged_file"), "merged_part")
         kept = files.join(merged.select("path"), "path", "left_anti")
         self._commit(version, kept.unionByName(written))
         return True

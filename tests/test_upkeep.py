@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from comparisons import assert_same_rows, rows_of, sql_rows
@@ -80,6 +82,34 @@ def test_compaction_is_all_or_nothing_and_done_once(spark, versions, monkeypatch
     assert table.read().count() == 45
 
 
+def test_each_merged_file_is_written_by_a_task_of_its_own(spark):
+    rows = spark.range(60).selectExpr("id", "concat('month ', id % 12) AS month")
+    table = VersionedFiles(spark, run_folder(spark, "versions"), rows.schema, "month")
+    for _ in range(2):
+        table.add(rows)
+    table.compact()
+    tasks = {r.path.rsplit("/", 1)[1].split("-")[1] for r in table.files().collect()}
+    assert len(tasks) == 12
+    assert_same_rows(rows_of(table.read()), rows_of(rows) * 2)
+
+
+def test_rows_are_not_sorted_before_they_are_written(spark, monkeypatch):
+    name = f"by_month_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE TABLE {name} (id LONG, month STRING) USING parquet PARTITIONED BY (month)")
+    rows = spark.range(40).selectExpr("id", "string(id % 2) AS month")
+    table, plans, write = VersionedFiles(spark, run_folder(spark, "versions"), rows.schema, "month"), [], DataFrameWriter.parquet
+
+    def planned(writer, path, *args, **options):
+        if "/data/" in path:
+            plans.append(spark.sql(f"EXPLAIN INSERT INTO {name} SELECT id, string(id % 2) FROM range(40)").first()[0])
+        write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", planned)
+    table.add(rows)
+    assert len(plans) == 1 and "WriteFiles" in plans[0] and "Sort" not in plans[0]
+    assert_same_rows(rows_of(table.read()), rows_of(rows))
+
+
 def test_table_without_rows(spark):
     table = VersionedFiles(spark, run_folder(spark, "versions"), spark.range(0).schema, "id")
     assert table.read().count() == 0 and table.compact().count() == 0
