@@ -85,7 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     catch.add_argument("--landing", required=True)
     catch.add_argument("--lake", required=True)
     catch.add_argument("--checkpoint", required=True)
-    catch.add_argument("--files-per-batch", type=int, default=3)
+    catch.add_argument("--files-per-batch", type=int, help="at most so many files in a batch; by default their size decides")
 
     zones = sub.add_parser("ingest-zones", help="load the zone lookup CSV as an external table")
     zones.add_argument("--csv", required=True)

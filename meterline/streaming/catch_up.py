@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from meterline.functions import columns as C
 from meterline.operators.relational import bounded_broadcast
 from meterline.plans.loads import read_lines
+from meterline.session import unsorted_partitions
 from meterline.streaming.batches import (
     BATCH, latest_snapshot, read_batches, read_or_none, should_compact, write_snapshot,
 )
@@ -28,6 +29,10 @@ from meterline.streaming.batches import (
 # Columns of a file listing (the contents column is never read).
 LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# New files that one batch takes, together. Each batch costs seconds of its own, so many small
+# files must not mean many batches.
+BATCH_BYTES = 1 << 30
+
 
 def _relative(path_col: str, root: str):
     prefix = urlparse(root).path.rstrip("/") + "/"
@@ -101,14 +106,15 @@ def _load_batch(spark: SparkSession, files: DataFrame, batch_id: int, landing: s
     data = data.join(bounded_broadcast(by_path.withColumnRenamed("path", "file")), "file")
     data = data.select(
         "file_path", "line_number", "line", "landed_at",
-        C.file_month(F.regexp_extract("file_path", r"([^/]+)$", 1)).alias("source_month"),
+        C.file_month(F.substring_index("file_path", "/", -1)).alias("source_month"),
     )
-    data.write.mode("overwrite").partitionBy("source_month").parquet(lines_out)
+    with unsorted_partitions(spark):
+        data.write.mode("overwrite").partitionBy("source_month").parquet(lines_out)
     # A batch of header-only files leaves no data file to take a schema from.
     written = spark.read.schema("file_path string").parquet(lines_out).groupBy("file_path").agg(F.count(F.lit(1)).alias("n_rows"))
     manifest = by_path.join(written, "file_path", "left").select(
         "file_path", "landed_at",
-        C.file_month(F.regexp_extract("file_path", r"([^/]+)$", 1)).alias("source_month"),
+        C.file_month(F.substring_index("file_path", "/", -1)).alias("source_month"),
         F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
     )
     empty = {r.file_path for r in manifest.filter("n_rows = 0").select("file_path").collect()}
@@ -126,7 +132,7 @@ def catch_up(
     lake_root: str,
     checkpoint: str,
     dataset: str = "fhv",
-    max_files_per_trigger: int = 3,
+    max_files_per_trigger: int | None = None,
     compact_every: int = 50,
 ) -> DataFrame:
     """Load every landed ``<dataset>_tripdata_*.csv`` not loaded before, then stop.
@@ -135,15 +141,17 @@ def catch_up(
     run); call it again later to pick up new deliveries. Returns the
     manifest: one row per loaded file with the time it landed (its
     modification time), its file month and its number of data lines.
+    A batch takes about ``BATCH_BYTES`` of new files, or ``max_files_per_trigger`` files if given.
     Once ``compact_every`` batches have accumulated since the last manifest
     snapshot, the manifest is folded into a new one.
     """
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
     files = (
         spark.readStream.format("binaryFile")
         .schema(LISTING_SCHEMA)
         .option("pathGlobFilter", f"{dataset}_tripdata_*.csv")
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", str(max_files_per_trigger))
+        .option(*limit)
         .load(landing)
         .select("path", "modificationTime")
     )

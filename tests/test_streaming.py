@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from meterline.schemas import YELLOW, with_source_file
-from meterline.streaming.catch_up import catch_up, read_loaded_lines
+from meterline.streaming.catch_up import catch_up, read_loaded_lines, read_manifest
 from meterline.streaming.hourly import hourly_counts, stream_hourly_pickups
 
 HEADER = "dispatching_base_num,pickup_datetime,dropoff_datetime,PULocationID,DOLocationID,SR_Flag,Affiliated_base_number"
@@ -52,6 +52,17 @@ def test_catch_up_loads_each_file_once(spark):
     assert lines.filter(F.col("line").endswith("\r")).count() == 0
 
 
+def test_many_small_files_load_in_one_batch(spark, scratch_dir):
+    landing, lake, checkpoint = (os.path.join(scratch_dir, n) for n in ("landing", "lake", "checkpoint"))
+    # Made-up delivery lines for the test.
+    row = "B00001,2019-01-01 10:00:00,2019-01-01 10:20:00,1,2,,B00001"
+    for feed in range(8):
+        _deliver(landing, f"feed_{feed}/fhv_tripdata_2019-01.csv", [HEADER, *[row] * feed], dt.datetime(2019, 2, 3))
+    loaded = {r.file_path: r.n_rows for r in catch_up(spark, landing, lake, checkpoint).collect()}
+    assert loaded == {f"feed_{feed}/fhv_tripdata_2019-01.csv": feed for feed in range(8)}
+    assert read_manifest(spark, lake, "fhv").select("batch_id").distinct().count() == 1
+
+
 def test_hourly_stream_updates_earlier_hours(spark):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     source, out, checkpoint = (os.path.join(base, n) for n in ("source", "out", "checkpoint"))
