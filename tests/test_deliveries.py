@@ -74,3 +74,10 @@ def test_a_lookup_that_outgrows_the_limit_is_not_broadcast(spark, scratch_dir):
         side = bounded_broadcast(spark.read.parquet(path), max_rows=20)
         assert ("ResolvedHint" in side._jdf.queryExecution().analyzed().toString()) == marked
         assert plan_text(big.join(side, "id"))
+
+
+def test_rules_of_an_audit_are_planned_once_for_all_fields(spark, capsys):
+    lines = spark.range(3).selectExpr("'f_2019-01.csv' AS file", "id + 1 AS line_number", "string(id) AS text")
+    loads.audit_lines(lines, loads.LAYOUTS["yellow"]).explain()
+    plan = capsys.readouterr().out.lower()
+    assert plan.count("rlike") == plan.count("try_to_timestamp") == 1
