@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from meterline.functions import columns as C
 from meterline.operators.relational import bounded_broadcast
 from meterline.plans.loads import read_lines
-from meterline.session import unsorted_partitions
+from meterline.session import few_listing_tasks, unsorted_partitions
 from meterline.streaming.batches import (
     BATCH, latest_snapshot, read_batches, read_or_none, should_compact, write_snapshot,
 )
@@ -156,15 +156,16 @@ def catch_up(
         .select("path", "modificationTime")
     )
     first = _first_batch(spark, lake_root, dataset, checkpoint)
-    query = (
-        files.writeStream.foreachBatch(
-            lambda df, batch_id: _load_batch(spark, df, first + batch_id, landing, lake_root, dataset)
+    with few_listing_tasks(spark):
+        query = (
+            files.writeStream.foreachBatch(
+                lambda df, batch_id: _load_batch(spark, df, first + batch_id, landing, lake_root, dataset)
+            )
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
         )
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+        query.awaitTermination()
     progress = query.lastProgress
     root = _manifest_root(lake_root, dataset)
     if should_compact(spark, root, first + progress["batchId"] if progress else None, compact_every):

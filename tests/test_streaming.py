@@ -8,7 +8,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from meterline.plans.loads import read_lines
 from meterline.schemas import YELLOW, with_source_file
+from meterline.session import LISTING_TASKS
 from meterline.streaming.catch_up import catch_up, read_loaded_lines, read_manifest
 from meterline.streaming.hourly import hourly_counts, stream_hourly_pickups
 
@@ -111,3 +113,23 @@ def test_compaction_keeps_the_answer(spark):
     assert after == [(1, t, 5), (2, t, 4)]
     assert compact_counts(spark, out) == 2
     assert sorted(map(tuple, current_counts(spark, out).collect()), key=str) == after
+
+
+def test_many_small_files_are_listed_in_few_tasks(spark):
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    n_files = 2 * LISTING_TASKS
+    names = [f"feed_{i:03d}/fhv_tripdata_2019-01.csv" for i in range(n_files)]
+    for name in names:
+        _deliver(landing, name, [HEADER], dt.datetime(2019, 2, 3))
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before, context = spark.conf.get(key, None), spark.sparkContext
+    context.setJobGroup("listing", "lines of many files")
+    try:
+        assert read_lines(spark, [os.path.join(landing, name) for name in names]).count() == n_files
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
+    tasks = [info.numTasks for info in map(status.getStageInfo, stages) if info]
+    assert tasks and max(tasks) <= LISTING_TASKS
+    assert spark.conf.get(key, None) == before
