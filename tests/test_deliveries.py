@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from comparisons import plan_text
 from meterline.plans import loads
 from meterline.schemas import FHV
 from meterline.sources.csv import read_csv, write_csv
@@ -44,6 +45,22 @@ def test_every_line_is_judged_and_good_months_still_load(spark, scratch_dir):
     ]
 
 
+def test_only_the_exact_header_counts(spark, scratch_dir):
+    header = loads.LAYOUTS["fhv"].header
+    for month, first in enumerate((header, f"{header},more", header[:-1], f" {header}", "", GOOD), 1):
+        with open(deliver(f"{scratch_dir}/in", f"2019-{month:02d}"), "w", encoding="utf-8") as out:
+            out.write(f"{first}\n{GOOD}\n{GOOD}\n")
+    report = loads.audit_backfill(spark, f"{scratch_dir}/in", f"{scratch_dir}/lake", "2019-01", "2019-06")
+    assert [(r.n_rows, r.n_bad) for r in report.orderBy("source_month").collect()] == [(2, 0)] + [(2, 2)] * 5
+
+
+def test_numbering_lines_moves_none_to_other_tasks(spark, scratch_dir):
+    path = deliver(f"{scratch_dir}/in", "2019-01", GOOD, GOOD)
+    lines = loads.read_lines(spark, [path])
+    assert "hashpartitioning" not in plan_text(lines)
+    assert [r.line_number for r in lines.orderBy("line_number").collect()] == [1, 2, 3]
+
+
 def test_quotes_commas_and_backslashes_survive_csv(spark, scratch_dir):
     rows = [(1, 'The "Hub", East'), (2, "ends with \\"), (3, 'a "b"')]
     write_csv(spark.createDataFrame(rows, "id long, name string"), f"{scratch_dir}/zones")
@@ -65,7 +82,6 @@ def test_catch_up_keeps_every_line(spark, scratch_dir):
 
 
 def test_a_lookup_that_outgrows_the_limit_is_not_broadcast(spark, scratch_dir):
-    from comparisons import plan_text
     from meterline.operators.relational import bounded_broadcast
 
     path, big = f"{scratch_dir}/lookup", spark.range(10)
