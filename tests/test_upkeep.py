@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from comparisons import assert_same_rows, rows_of, sql_rows
+from comparisons import assert_same_rows, plan_text, rows_of, sql_rows
 from meterline import tables
 from meterline.operators.reconcile import reconcile
 from meterline.plans import base_periods, demand, fleet, recovery, refresh
@@ -241,3 +241,19 @@ def test_reconciling_counts_copies(spark):
     assert_same_rows(rows_of(report), [
         ("a", 3, 3, 1, 1, "differs"), ("b", 1, 0, 1, 0, "differs"), ("c", 0, 1, 0, 1, "differs"), (None, 1, 1, 0, 0, "same"),
     ])
+
+
+def test_trips_at_once_are_counted_to_the_instant(spark):
+    def trip(base, start, end, zone=1):
+        times = (dt.datetime(2019, 6, 1) + dt.timedelta(hours=h) if h is not None else None for h in (start, end))
+        return (base, *times, zone)
+
+    # Made-up trips: one follows another, two start at once, one comes twice, one passes midnight, some are unusable.
+    trips = spark.createDataFrame([
+        trip("A", 1, 2), trip(" a", 2, 3), trip("A", 5, 6, 1), trip("A", 5, 6, 2), trip("A", 5, 6, 2), trip("A", 23, 25),
+        trip("B", 23, 25), trip("B", 24, 26), trip(None, 1, 2), trip(" ", 1, 2), trip("C", None, 2), trip("C", 2, 2),
+        trip("C", 1, 26),
+    ], "dispatching_base_num string, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, PULocationID long")
+    peaks = fleet.peak_trips(trips)
+    assert plan_text(peaks).count("hashpartitioning") == 3  # equal rows, days of a base, bases
+    assert_same_rows(rows_of(peaks), [("A", 5, 2, dt.datetime(2019, 6, 1, 5)), ("B", 2, 2, dt.datetime(2019, 6, 2))])
