@@ -18,7 +18,7 @@ from meterline import tables
 from meterline.functions.columns import day_of
 from meterline.plans.models import DIM_ZONES_DOCS, dim_zones
 from meterline.plans.questions import HOT_BASES, trips_for_bases, vendor_trips
-from meterline.session import work_dir
+from meterline.session import few_listing_tasks, work_dir
 from meterline.sinks.tables import create_view, materialize, write_table
 from meterline.sources.catalog import register_pattern
 
@@ -241,8 +241,9 @@ def compare_layouts(
     """
     rows = []
     for layout, (table, location, day_column) in copies.items():
-        trips = vendor_trips(table, vendor, first, last, day_column).first()["trips"]
-        opened = files_opened(spark, location, day_column, first, last)
+        with few_listing_tasks(spark):  # a copy has a folder for each day
+            trips = vendor_trips(table, vendor, first, last, day_column).first()["trips"]
+            opened = files_opened(spark, location, day_column, first, last)
         needed = ["VendorID"] + ([] if day_column else ["tpep_pickup_datetime"])
         cost = scan_cost(opened, "VendorID", vendor, needed).agg(
             F.count(F.lit(1)).alias("files"), F.sum("bytes_read").alias("bytes"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from comparisons import assert_same_rows, plan_text, rows_of, sql_rows
 from meterline.plans import layout as L
 from meterline.plans import questions as Q
+from meterline.session import LISTING_TASKS
 from meterline.sinks.tables import write_table
 from meterline.sources.catalog import register_pattern
 
@@ -179,3 +180,21 @@ def test_row_groups_grow_with_the_table(spark):
     trips = spark.range(100_000).selectExpr("TIMESTAMP_NTZ '2020-01-01 08:00:00' AS tpep_pickup_datetime")
     assert L.row_group_bytes(trips.limit(100)) == L.LEAST_ROW_GROUP_BYTES
     assert L.row_group_bytes(trips) > 100 * L.LEAST_ROW_GROUP_BYTES
+
+
+def test_day_folders_are_listed_in_few_tasks(spark, scratch_dir):
+    days = spark.range(2 * LISTING_TASKS).selectExpr(
+        "id % 2 AS VendorID", "TIMESTAMP_NTZ '2020-01-01 08:00:00' + make_interval(0, 0, 0, int(id)) AS tpep_pickup_datetime"
+    )
+    copy = (L.yellow_by_day(days, "many_days", scratch_dir), L._location(spark, "many_days"), "pickup_day")
+    context = spark.sparkContext
+    context.setJobGroup("folders", "a copy with many days")
+    try:
+        row = L.compare_layouts(spark, {"partitioned": copy}, 1, "2020-01-01", "2020-12-31").first()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert (row.trips, row.files_read) == (LISTING_TASKS, 2 * LISTING_TASKS)
+    status = context.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup("folders") for s in status.getJobInfo(job).stageIds]
+    tasks = [info.numTasks for info in map(status.getStageInfo, stages) if info]
+    assert tasks and max(tasks) <= LISTING_TASKS
